@@ -85,3 +85,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     (with AQE's runtime skew splitting) instead.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers (for pandas UDFs).
+
+    The package folder is zipped once per application and added with
+    ``addPyFile``, so executors on a cluster receive it with the job.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="gleaner-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "gleaner"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
