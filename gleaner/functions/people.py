@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import pin
+
 #: Role words, matched case-insensitively as whole words.
 ROLE_WORDS = ("partner", "partners", "associate", "associates", "counsel", "led by", "team",
               "director", "directors")
@@ -122,7 +124,9 @@ def with_rule_people(df: DataFrame, text: str, out: str, model_candidates: str |
     are dropped. Score each name with ``confidence``.
 
     Each step is its own projection so that no intermediate array is
-    recomputed by the steps that read it.
+    recomputed by the steps that read it, and the result is checkpointed:
+    exploding it must not copy the whole extraction into every field the
+    optimizer prunes through the generator.
     """
     tmp = ["__role", "__ps", "__pairs", "__names", "__resolved", "__keys"]
     role = F.filter(sentences(F.col(text)), is_role_sentence)
@@ -152,4 +156,4 @@ def with_rule_people(df: DataFrame, text: str, out: str, model_candidates: str |
     stripped = F.transform(firsts, lambda n: F.regexp_replace(n, r"(?U)^\s+|\s+$", ""))
     spaced = F.filter(stripped, lambda n: n.contains(" "))
     result = F.when(F.col(text).isNull(), F.lit(None)).otherwise(spaced)
-    return staged.withColumn(out, result).drop(*tmp)
+    return pin(staged.withColumn(out, result).drop(*tmp))

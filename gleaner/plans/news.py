@@ -36,6 +36,7 @@ from ..functions.text import (
 from ..operators.ordering import number_rows
 from ..operators.rows import drop_empty_array_columns, latest_by, union_same_schema
 from ..session import RunStamp, pin, scratch_path
+from ..sources import commits
 from ..sources.tables import read_table
 
 SITE_PAGE = "cleary"
@@ -118,8 +119,8 @@ def link_mentions(clean: DataFrame, stamp: Column) -> DataFrame:
 def text_mentions(clean: DataFrame, stamp: Column) -> DataFrame:
     """One row per person the role-sentence rules find in the article text."""
     flat = clean if "clean_text" in clean.columns else flat_text(clean)
-    people = with_rule_people(flat.select(*[c for c in flat.columns if c != "text"]), "clean_text", "__p")
-    people = pin(people.drop("clean_text"))
+    narrow = flat.select(*[c for c in flat.columns if c != "text"])
+    people = with_rule_people(narrow, "clean_text", "__p").drop("clean_text")
     return people.select(
         F.col("id").alias("article_id"), "site_page", "datePublished", "headline", "url",
         stamp.alias("syncstartdatetime"), F.explode("__p").alias("__person"),
@@ -383,3 +384,57 @@ def role_near_mention(spark: SparkSession, base: str, radius: int = 120) -> Data
                  f"pos + length(name) + {radius} - greatest(pos - {radius}, 0))")
     return located.select("url", "name", "pos", seg.rlike(ROLE_PATTERN).alias("near_role"))
 
+
+
+# ---------------------------------------------------------------- incremental clean layer
+
+def apply_news_batch(spark: SparkSession, batch: DataFrame, target: str, commit: int, schema) -> None:
+    """Merge scraped rows into the clean table at ``target`` as change set ``commit``.
+
+    A row replaces its raw url's current row only when its scrape is later;
+    equal scrapes are interchangeable, so re-applying rows is a no-op.
+    """
+    latest = latest_scrapes(batch)
+    current = commits.read_current(spark, target, ["raw_url"], schema).select(
+        F.col("raw_url").alias("__url"), F.col("scraped_at").alias("__seen"))
+    newer = latest.join(current, latest["url"] == current["__url"], "left").where(
+        F.col("__seen").isNull() | (F.col("scraped_at") > F.col("__seen"))).drop("__url", "__seen")
+    changes = clean_articles(newer.withColumn("raw_url", F.col("url"))).select("raw_url", *CLEAN_COLUMNS)
+    mark = batch.agg(F.max("scraped_at").alias("mark"))
+    commits.write_commit(spark, target, commit, changes, mark)
+
+
+def upsert_news(spark: SparkSession, news: DataFrame, target: str, until=None) -> None:
+    """One restartable run: apply rows scraped at or after the committed high-water mark."""
+    from pyspark.sql.types import StructField, StructType, TimestampType
+
+    mark_schema = StructType([StructField("mark", TimestampType())])
+    last = commits.read_log(spark, target, mark_schema).agg(F.max("mark")).first()[0]
+    batch = news if last is None else news.where(F.col("scraped_at") >= F.lit(last))
+    if until is not None:
+        batch = batch.where(F.col("scraped_at") <= F.lit(until))
+    if batch.limit(1).count() == 0:
+        return
+    apply_news_batch(spark, batch, target, commits.next_commit(spark, target), _upsert_schema(news))
+
+
+def _upsert_schema(news: DataFrame):
+    return clean_articles(latest_scrapes(news)).select(F.col("url").alias("raw_url"), *CLEAN_COLUMNS).schema
+
+
+def read_clean_upsert(spark: SparkSession, target: str, schema) -> DataFrame:
+    return commits.read_current(spark, target, ["raw_url"], schema).select(*CLEAN_COLUMNS)
+
+
+def news_clean_upsert(spark: SparkSession, base: str, target: str | None = None, runs: int = 3) -> DataFrame:
+    """Bring the incremental clean layer up to date in ``runs`` runs cut by scrape time."""
+    target = target or scratch_path(spark, "news_clean_upsert")
+    news = records(spark, base)
+    if runs > 1:
+        probs = [i / runs for i in range(1, runs)]
+        cuts = news.select(F.percentile_approx(F.unix_micros("scraped_at"), probs, 10_000)).first()[0]
+        for cut in cuts:
+            until = news.select(F.timestamp_micros(F.lit(cut))).first()[0]
+            upsert_news(spark, news, target, until)
+    upsert_news(spark, news, target)
+    return read_clean_upsert(spark, target, _upsert_schema(news))

@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 
 from ..operators.ordering import number_rows, running_sum, top_k
 from ..session import bounded_broadcast, pin, scratch_path
+from ..sources import commits
 from ..sources.batches import LISTING_COLUMNS, batch_date, stack_batches
 from ..sources.sinks import read_back, write_csv, write_partitioned, write_table
 from ..sources.tables import read_table
@@ -144,12 +145,13 @@ def sales_fact_write(spark: SparkSession, base: str, out: str | None = None,
 def sales_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Entry job: write the fact table, the seller ranking (CSV) and title totals.
 
-    The fact table is written first and the two reports are read from it,
-    so the stacking join runs once and each report scans only the columns
-    it needs. Returns the ranking.
+    The fact rows are checkpointed once and feed all three outputs, so the
+    stacking join runs once and the reports never re-list the many small
+    partition folders of the written table. Returns the ranking.
     """
     out = out or scratch_path(spark, "sales_report")
-    fact = sales_fact_write(spark, base, f"{out}/fact")
+    fact = pin(fact_rows(listing_union(spark, base)))
+    write_partitioned(fact, f"{out}/fact", FACT_PARTITION_KEYS)
     ranking = rank_sellers(seller_revenue(fact))
     write_csv(ranking, f"{out}/ranking")
     write_table(title_units(fact), f"{out}/title_units")
@@ -380,3 +382,66 @@ def approx_price_quantiles(spark: SparkSession, base: str, accuracy: int = 10_00
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     return rows.groupBy("title").agg(F.count(F.lit(1)).alias("prices"), q.alias("q")).select(
         "title", "prices", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+# ---------------------------------------------------------------- incremental fact table
+
+LOADED_SCHEMA = StructType([StructField("batch_file", StringType()), StructField("landed_at", TimestampType())])
+
+
+def load_new_batches(spark: SparkSession, rows: DataFrame, manifest: DataFrame, target: str,
+                     landed_until=None) -> int:
+    """Load the batch files the fact table at ``target`` has not loaded yet.
+
+    Pending manifest rows (optionally only those landed by ``landed_until``)
+    are loaded in one commit: their fact rows are written partitioned by
+    year, month and Id under ``data/commit=N`` and the (file, landed_at)
+    pairs are logged with the commit. A file loaded again supersedes its
+    earlier load as one unit, because readers keep only each file's latest
+    committed load. A run stopped before its marker is redone in full.
+    Returns the commit number, or 0 when nothing was pending.
+    """
+    m = manifest if landed_until is None else manifest.where(F.col("landed_at") <= F.lit(landed_until))
+    loaded = commits.read_log(spark, target, LOADED_SCHEMA)
+    pending = m.join(loaded, ["batch_file", "landed_at"], "left_anti")
+    if pending.limit(1).count() == 0:
+        return 0
+    files = pending.select("batch_file")
+    new_rows = fact_rows(stack_batches(rows.join(files, "batch_file", "left_semi"), pending))
+    commit = commits.next_commit(spark, target)
+    commits.write_commit(
+        spark, target, commit, new_rows, pending.select("batch_file", "landed_at"),
+        write_data=lambda df, path: write_partitioned(df, path, FACT_PARTITION_KEYS))
+    return commit
+
+
+def read_incremental_fact(spark: SparkSession, target: str) -> DataFrame:
+    """The fact table at ``target``: each file's rows from its latest committed load."""
+    log = commits.read_log(spark, target, LOADED_SCHEMA, with_commit=True)
+    latest = log.groupBy("batch_file").agg(F.max("commit").alias("__c"))
+    data = read_back(spark, f"{target}/data", StructType([*FACT_SCHEMA.fields, StructField("commit", IntegerType())]))
+    data = data.where(F.col("commit").isin(commits.committed(spark, target)))
+    current = data.join(bounded_broadcast(latest), (data["batch_file"] == latest["batch_file"])
+                        & (data["commit"] == latest["__c"]), "left_semi")
+    return current.withColumn("Id", F.coalesce(F.col("Id"), F.lit(""))).select(*FACT_COLUMNS)
+
+
+def listing_incremental_merge(spark: SparkSession, base: str, target: str | None = None,
+                              runs: int = 1) -> DataFrame:
+    """Bring the incremental listing fact table up to date and return it.
+
+    With ``runs`` > 1 the manifest is loaded in that many runs cut at
+    landing-time quantiles, as a scheduler would over time.
+    """
+    target = target or scratch_path(spark, "listing_incremental")
+    rows = read_table(spark, base, "listing_rows")
+    manifest = read_table(spark, base, "batch_manifest")
+    cuts = []
+    if runs > 1:
+        probs = [i / runs for i in range(1, runs)]
+        cuts = manifest.select(F.percentile_approx(F.unix_micros("landed_at"), probs, 10_000)).first()[0]
+    for cut in cuts:
+        until = manifest.select(F.timestamp_micros(F.lit(cut))).first()[0]
+        load_new_batches(spark, rows, manifest, target, until)
+    load_new_batches(spark, rows, manifest, target)
+    return read_incremental_fact(spark, target)
