@@ -59,12 +59,14 @@ def latest_scrapes(df: DataFrame) -> DataFrame:
     return latest_by(df, ["url"], ["scraped_at"])
 
 
-def clean_articles(latest: DataFrame, site_page: str = SITE_PAGE) -> DataFrame:
-    """Decode every string and list column and add site_page, id and hash_cols."""
+def clean_articles(latest: DataFrame, site_page: str = SITE_PAGE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode every string and list column (except ``keep``) and add site_page, id and hash_cols."""
     cols = []
     for f in latest.schema.fields:
         t = f.dataType.simpleString()
-        if t == "string":
+        if f.name in keep:
+            cols.append(F.col(f.name))
+        elif t == "string":
             cols.append(clean_string(F.col(f.name)).alias(f.name))
         elif t == "array<string>":
             cols.append(clean_string_array(F.col(f.name)).alias(f.name))
@@ -104,37 +106,42 @@ def flat_text(clean: DataFrame) -> DataFrame:
     return pin(clean.withColumn("clean_text", finish_flat_text(flatten_text(F.col("text")))))
 
 
-def link_mentions(clean: DataFrame, stamp: Column) -> DataFrame:
+def link_mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null element of the cleaned ``lawyer_link`` list."""
     return clean.select(
         F.col("id").alias("article_id"), "site_page", "datePublished", "headline", "url",
-        stamp.alias("syncstartdatetime"), F.explode("lawyer_link").alias("lawyer_link"),
+        stamp.alias("syncstartdatetime"), F.explode("lawyer_link").alias("lawyer_link"), *carry,
     ).where(F.col("lawyer_link").isNotNull()).select(
         *MENTION_BASE, "lawyer_link",
         F.lit("link_html").alias("match_source"), F.lit(1.0).alias("score_ml"),
         F.lit(None).cast("string").alias("persons_ml"), F.lit(None).cast("string").alias("persons_ml_norm"),
+        *carry,
     )
 
 
-def text_mentions(clean: DataFrame, stamp: Column) -> DataFrame:
+def text_mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per person the role-sentence rules find in the article text."""
     flat = clean if "clean_text" in clean.columns else flat_text(clean)
     narrow = flat.select(*[c for c in flat.columns if c != "text"])
     people = with_rule_people(narrow, "clean_text", "__p").drop("clean_text")
     return people.select(
         F.col("id").alias("article_id"), "site_page", "datePublished", "headline", "url",
-        stamp.alias("syncstartdatetime"), F.explode("__p").alias("__person"),
+        stamp.alias("syncstartdatetime"), F.explode("__p").alias("__person"), *carry,
     ).select(
         *MENTION_BASE, F.lit(None).cast("string").alias("lawyer_link"),
         F.lit("body_ml").alias("match_source"), confidence(F.col("__person")).alias("score_ml"),
         F.col("__person").alias("persons_ml"), name_key(F.col("__person")).alias("persons_ml_norm"),
+        *carry,
     )
 
 
-def mentions(clean: DataFrame, stamp: Column) -> DataFrame:
-    """Link rows and text rows stacked; the clean rows are decoded and flattened once."""
+def mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Link rows and text rows stacked; the clean rows are decoded and flattened once.
+
+    ``carry`` names extra columns of ``clean`` passed through to every row.
+    """
     flat = flat_text(clean)
-    return union_same_schema(link_mentions(flat, stamp), text_mentions(flat, stamp))
+    return union_same_schema(link_mentions(flat, stamp, carry), text_mentions(flat, stamp, carry))
 
 
 # ---------------------------------------------------------------- layer jobs
@@ -399,7 +406,8 @@ def apply_news_batch(spark: SparkSession, batch: DataFrame, target: str, commit:
         F.col("raw_url").alias("__url"), F.col("scraped_at").alias("__seen"))
     newer = latest.join(current, latest["url"] == current["__url"], "left").where(
         F.col("__seen").isNull() | (F.col("scraped_at") > F.col("__seen"))).drop("__url", "__seen")
-    changes = clean_articles(newer.withColumn("raw_url", F.col("url"))).select("raw_url", *CLEAN_COLUMNS)
+    changes = clean_articles(newer.withColumn("raw_url", F.col("url")), keep=("raw_url",)).select(
+        "raw_url", *CLEAN_COLUMNS)
     mark = batch.agg(F.max("scraped_at").alias("mark"))
     commits.write_commit(spark, target, commit, changes, mark)
 
