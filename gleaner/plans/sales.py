@@ -94,17 +94,29 @@ def fact_rows(stacked: DataFrame, fill: bool = True) -> DataFrame:
     )
 
 
+def money_sum(c: str) -> Column:
+    """Sum of a money column as a fixed-point decimal, returned as double.
+
+    Summing doubles depends on the order rows meet in, so equal revenues
+    could differ in the last bit between runs and flip ranking ties; the
+    decimal sum is exact whatever the partitioning.
+    """
+    return F.sum(F.col(c).cast("decimal(38,10)")).cast("double")
+
+
 def seller_revenue(fact: DataFrame) -> DataFrame:
     """Revenue per seller ``Id`` (exact text); partial aggregation absorbs hot sellers."""
-    return fact.groupBy("Id").agg(F.sum("facturacion").alias("revenue"))
+    return fact.groupBy("Id").agg(money_sum("facturacion").alias("revenue"))
 
 
-RANK_ORDER = (F.desc_nulls_last("revenue"), F.asc("Id"))
+def rank_order() -> list[Column]:
+    """Revenue descending (nulls last), then Id ascending in binary order."""
+    return [F.desc_nulls_last("revenue"), F.asc("Id")]
 
 
 def rank_sellers(revenue: DataFrame) -> DataFrame:
     """Number all sellers 1..n by revenue descending, ties by Id ascending."""
-    ranked = number_rows(revenue, [], list(RANK_ORDER), out="row_num")
+    ranked = number_rows(revenue, [], rank_order(), out="row_num")
     return ranked.select("Id", "revenue", "row_num")
 
 
@@ -166,7 +178,7 @@ def seller_ranking(spark: SparkSession, base: str) -> DataFrame:
 def seller_ranking_topk(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The first ``k`` rows of the seller ranking."""
     revenue = seller_revenue(filled_union(spark, base))
-    return top_k(revenue, k, list(RANK_ORDER)).select("Id", "revenue", "row_num")
+    return top_k(revenue, k, rank_order()).select("Id", "revenue", "row_num")
 
 
 def seller_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -176,7 +188,7 @@ def seller_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_revenue(filled: DataFrame) -> DataFrame:
     return filled.groupBy("Fecha", "Id").agg(
-        F.sum("facturacion").alias("revenue"),
+        money_sum("facturacion").alias("revenue"),
         F.sum("sales").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -189,8 +201,8 @@ def seller_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
     window task per month, since a month holds a large share of sellers.
     """
     fact = fact_rows(listing_union(spark, base))
-    monthly = fact.groupBy("year", "month", "Id").agg(F.sum("facturacion").alias("revenue"))
-    ranked = number_rows(monthly, ["year", "month"], list(RANK_ORDER), out="month_rank")
+    monthly = fact.groupBy("year", "month", "Id").agg(money_sum("facturacion").alias("revenue"))
+    ranked = number_rows(monthly, ["year", "month"], rank_order(), out="month_rank")
     return ranked.select("year", "month", "Id", "revenue", "month_rank")
 
 
