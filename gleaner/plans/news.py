@@ -33,6 +33,7 @@ from ..functions.text import (
     name_key,
     trim_unicode,
 )
+from ..operators.graph import connected_components
 from ..operators.ordering import number_rows
 from ..operators.rows import drop_empty_array_columns, latest_by, union_same_schema
 from ..session import RunStamp, pin, scratch_path
@@ -446,3 +447,23 @@ def news_clean_upsert(spark: SparkSession, base: str, target: str | None = None,
             upsert_news(spark, news, target, until)
     upsert_news(spark, news, target)
     return read_clean_upsert(spark, target, _upsert_schema(news))
+
+
+def person_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Group name spellings and profile links that refer to the same lawyer.
+
+    Nodes are ``name:<key>`` (the name's matching key) and ``link:<url>``;
+    each article whose name and link lists have equal length joins the
+    name and link at the same position. A node's cluster is the smallest
+    node text of its connected component; size counts its nodes.
+    """
+    clean = clean_rows(spark, base).where(
+        F.size("lawyer_names") == F.size("lawyer_link"))
+    pairs = clean.select(F.explode(F.arrays_zip("lawyer_names", "lawyer_link")).alias("p")).select(
+        F.col("p.lawyer_names").alias("name"), F.col("p.lawyer_link").alias("link"))
+    keyed = pairs.where(F.col("link").isNotNull()).withColumn("key", name_key(F.col("name")))
+    edges = keyed.where(F.col("key").isNotNull() & (F.col("key") != "")).select(
+        F.concat(F.lit("name:"), "key").alias("src"), F.concat(F.lit("link:"), "link").alias("dst")).distinct()
+    labels = connected_components(edges)
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select("node", "cluster", "size")
