@@ -114,3 +114,20 @@ def test_model_held_out_recall(spark):
         F.expr("instr(clean_text, name) > 0") & F.col("name").contains(" "))
     hits = listed.join(found, "url").where(F.array_contains("candidates", F.col("name")))
     assert hits.count() >= 0.6 * listed.count()
+
+
+def test_upsert_ignores_a_stopped_commit(spark):
+    """A change set written without its marker (a stopped run) is ignored and then redone."""
+    from gleaner.sources import commits
+
+    target = tempfile.mkdtemp(prefix="run-")
+    header = profiles.profile_header(spark, base("odd")).drop("syncstartdatetime")
+    lines = spark.read.parquet(os.path.join(base("odd"), "profile_json.parquet"))
+    first_file = lines.agg(F.min("source_file")).first()[0]
+    profiles.upsert_profile_files(spark, lines.where(F.col("source_file") == first_file), target)
+    stale = profiles.header_candidates(profiles.well_formed(profiles.parse_profiles(lines))).select(
+        *profiles.UPSERT_SCHEMA.fieldNames()).withColumn("name", F.lit("half-written"))
+    stale.write.mode("overwrite").parquet(f"{target}/data/commit=2")
+    assert commits.committed(spark, target) == [1]
+    merged = profiles.upsert_profile_files(spark, lines, target)
+    assert merged.exceptAll(header).count() == 0 and header.exceptAll(merged).count() == 0
