@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -21,6 +22,8 @@ JOBS = {
     "title_units_by_month": sales.title_units_by_month,
     "listing_duplicate_rows": sales.listing_duplicate_rows,
     "late_batches": sales.late_batches,
+    "listing_quality_report": sales.listing_quality_report,
+    "listing_quarantine": lambda spark, base: sales.listing_quarantine(spark, base, tempfile.mkdtemp(prefix="run-")),
     "batch_schema_drift": sales.batch_schema_drift,
     "config_projection": config.config_projection,
     "ledger_repeated_lines": ledger.ledger_repeated_lines,
