@@ -23,7 +23,7 @@ from ..sources import commits
 def _newer(spark: SparkSession, batch: DataFrame, target: str, schema: StructType) -> DataFrame:
     """Latest scrape per url in ``batch`` that is later than the url's current scrape."""
     latest = latest_scrapes(batch)
-    current = commits.read_current(spark, target, ["url"], schema).select(
+    current = commits.read_current(spark, target, ["url"], schema, only=latest.select("url")).select(
         F.col("url").alias("__url"), F.col("scraped_at").alias("__seen"))
     return latest.join(current, latest["url"] == current["__url"], "left").where(
         F.col("__seen").isNull() | (F.col("scraped_at") > F.col("__seen"))).drop("__url", "__seen")

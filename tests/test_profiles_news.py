@@ -131,3 +131,17 @@ def test_upsert_ignores_a_stopped_commit(spark):
     assert commits.committed(spark, target) == [1]
     merged = profiles.upsert_profile_files(spark, lines, target)
     assert merged.exceptAll(header).count() == 0 and header.exceptAll(merged).count() == 0
+
+
+def test_compaction_keeps_the_current_rows(spark):
+    from gleaner.sources import commits
+
+    target = tempfile.mkdtemp(prefix="run-")
+    header = profiles.profile_header_upsert(spark, base("odd"), target)
+    log = commits.read_log(spark, target, profiles.FILES_SCHEMA)
+    commit = commits.compact(spark, target, ["id"], profiles.UPSERT_SCHEMA, log)
+    assert commits.base_commit(spark, target) == commit
+    after = commits.read_current(spark, target, ["id"], profiles.UPSERT_SCHEMA).select(*header.columns)
+    assert after.exceptAll(header).count() == 0 and header.exceptAll(after).count() == 0
+    again = profiles.profile_header_upsert(spark, base("odd"), target)
+    assert again.exceptAll(header).count() == 0
