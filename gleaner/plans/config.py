@@ -107,7 +107,7 @@ def config_projection_all(spark: SparkSession, base: str, out: str | None = None
         if row["status"] == "ok":
             target = f"{out}/{row['table_name']}"
             select_columns(read_table(spark, base, row["table_name"]), row["column_name0"]) \
-                .write.mode("overwrite").parquet(target)
+                .write.parquet(target)
             rows = spark.read.parquet(target).count()
         report.append((row["table_name"], row["status"], rows))
     schema = StructType([

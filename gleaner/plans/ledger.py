@@ -72,8 +72,8 @@ def ledger_conform(spark: SparkSession, base: str, out: str | None = None) -> Da
     """Write conforming ledger lines with the declared schema and quarantine the rest."""
     out = out or scratch_path(spark, "ledger_conform")
     good, bad = conform(read_table(spark, base, "ledger_lines"), LEDGER_SCHEMA)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    good.write.mode("overwrite").parquet(f"{out}/lines")
+    bad.write.parquet(f"{out}/quarantine")
+    good.write.parquet(f"{out}/lines")
     return enforce_schema(spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/lines"), LEDGER_SCHEMA)
 
 

@@ -154,7 +154,7 @@ def news_raw(spark: SparkSession, base: str, out: str | None = None,
     out = out or scratch_path(spark, "news_raw")
     stamp = stamp or RunStamp()
     raw = drop_empty_array_columns(records(spark, base).select(*RAW_COLUMNS))
-    raw.withColumn("syncstartdatetime", stamp.column()).write.mode("overwrite").parquet(f"{out}/raw")
+    raw.withColumn("syncstartdatetime", stamp.column()).write.parquet(f"{out}/raw")
     return spark.read.parquet(f"{out}/raw")
 
 
@@ -164,7 +164,7 @@ def news_clean(spark: SparkSession, base: str, out: str | None = None,
     out = out or scratch_path(spark, "news_clean")
     stamp = stamp or RunStamp()
     clean_rows(spark, base).withColumn("syncstartdatetime", stamp.column()) \
-        .write.mode("overwrite").parquet(f"{out}/clean")
+        .write.parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 
@@ -173,7 +173,7 @@ def news_mentions(spark: SparkSession, base: str, out: str | None = None,
     """Write the mention line table; return it."""
     out = out or scratch_path(spark, "news_mentions")
     stamp = stamp or RunStamp()
-    mentions(clean_rows(spark, base), stamp.column()).write.mode("overwrite").parquet(f"{out}/mentions")
+    mentions(clean_rows(spark, base), stamp.column()).write.parquet(f"{out}/mentions")
     return spark.read.parquet(f"{out}/mentions")
 
 
@@ -201,7 +201,7 @@ def news_layers(spark: SparkSession, base: str, out: str | None = None) -> DataF
     news_type_check(spark, base)
     clean = news_clean(spark, base, f"{out}/c", stamp)
     news_raw(spark, base, f"{out}/r", stamp)
-    mentions(clean.drop("syncstartdatetime"), stamp.column()).write.mode("overwrite").parquet(f"{out}/mentions")
+    mentions(clean.drop("syncstartdatetime"), stamp.column()).write.parquet(f"{out}/mentions")
     parts = [("clean", f"{out}/c/clean"), ("raw", f"{out}/r/raw"), ("mentions", f"{out}/mentions")]
     result = None
     for name, path in parts:

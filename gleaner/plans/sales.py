@@ -28,7 +28,7 @@ from ..operators.ordering import number_rows, running_sum, top_k
 from ..session import bounded_broadcast, pin, scratch_path
 from ..sources import commits
 from ..sources.batches import LISTING_COLUMNS, batch_date, stack_batches
-from ..sources.sinks import read_back, write_csv, write_partitioned, write_table
+from ..sources.sinks import current_version, read_back, replace_partitioned, write_csv, write_partitioned, write_table
 from ..sources.tables import read_table
 
 FACT_COLUMNS = (
@@ -142,10 +142,14 @@ def listing_batches_union(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_fact_write(spark: SparkSession, base: str, out: str | None = None,
                      fill: bool = True) -> DataFrame:
-    """Write the fact table as Parquet partitioned by year, month and Id; return it as written."""
+    """Write the fact table as Parquet partitioned by year, month and Id; return it as written.
+
+    Writing again to the same ``out`` replaces the table: the new rows
+    become the current version and the previous version is no longer read.
+    """
     out = out or scratch_path(spark, "sales_fact")
-    write_partitioned(fact_rows(listing_union(spark, base), fill), out, FACT_PARTITION_KEYS)
-    return read_fact(spark, out, fill)
+    replace_partitioned(spark, fact_rows(listing_union(spark, base), fill), out, FACT_PARTITION_KEYS)
+    return read_fact(spark, current_version(spark, out), fill)
 
 
 def sales_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -276,14 +280,14 @@ def listing_quarantine(spark: SparkSession, base: str, out: str | None = None) -
     """Write clean and quarantined listing rows; return the quarantined rows.
 
     The stacked rows are tagged once and written in a single pass,
-    partitioned by ``side``: ``<out>/side=clean`` is the clean table and
-    ``<out>/side=quarantine`` the quarantine with its ``reason``.
+    partitioned by ``side``: ``<out>/listing/side=clean`` is the clean table
+    and ``<out>/listing/side=quarantine`` the quarantine with its ``reason``.
     """
     out = out or scratch_path(spark, "listing_quarantine")
     tagged = listing_union(spark, base).withColumn("reason", quarantine_reason())
     side = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("side")
-    tagged.select("*", side).write.mode("overwrite").partitionBy("side").parquet(out)
-    return spark.read.parquet(f"{out}/side=quarantine").select(
+    tagged.select("*", side).write.partitionBy("side").parquet(f"{out}/listing")
+    return spark.read.parquet(f"{out}/listing/side=quarantine").select(
         "batch_file", "Fecha", "Id", "title", "price", "sales", "reason")
 
 
@@ -425,8 +429,7 @@ def read_incremental_fact(spark: SparkSession, target: str) -> DataFrame:
     """The fact table at ``target``: each file's rows from its latest committed load."""
     log = commits.read_log(spark, target, LOADED_SCHEMA, with_commit=True)
     latest = log.groupBy("batch_file").agg(F.max("commit").alias("__c"))
-    data = read_back(spark, f"{target}/data", StructType([*FACT_SCHEMA.fields, StructField("commit", IntegerType())]))
-    data = data.where(F.col("commit").isin(commits.committed(spark, target)))
+    data = commits.read_data(spark, target, FACT_SCHEMA)
     current = data.join(bounded_broadcast(latest), (data["batch_file"] == latest["batch_file"])
                         & (data["commit"] == latest["__c"]), "left_semi")
     return current.withColumn("Id", F.coalesce(F.col("Id"), F.lit(""))).select(*FACT_COLUMNS)

@@ -59,16 +59,18 @@ def start_news_mentions(news: DataFrame, target: str, checkpoint: str, **trigger
 
     def write(batch: DataFrame, batch_id: int) -> None:
         commit = int(batch_id) + 1
+        attempt = commits.new_attempt()
+        part = f"commit={commit}/attempt={attempt}"
         newer = _newer(spark, batch, f"{target}/latest", news.schema)
-        newer.write.mode("overwrite").parquet(f"{target}/staging/commit={commit}")
-        staged = spark.read.schema(news.schema).parquet(f"{target}/staging/commit={commit}")
+        newer.write.parquet(f"{target}/staging/{part}")
+        staged = spark.read.schema(news.schema).parquet(f"{target}/staging/{part}")
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
         clean = clean_articles(staged.withColumn("raw_url", F.col("url")), keep=("raw_url",)).select(
             "raw_url", *CLEAN_COLUMNS)
         rows = mentions(clean, F.lit(now).cast("timestamp_ntz"), carry=("raw_url",))
-        rows.write.mode("overwrite").parquet(f"{target}/rows/commit={commit}")
+        rows.write.parquet(f"{target}/rows/{part}")
         commits.write_commit(spark, f"{target}/latest", commit, staged,
-                             staged.select(F.col("url").alias("raw_url")))
+                             staged.select(F.col("url").alias("raw_url")), attempt=attempt)
 
     writer = news.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -79,10 +81,9 @@ URL_LOG = StructType([StructField("raw_url", StringType())])
 
 def read_news_mentions(spark: SparkSession, target: str) -> DataFrame:
     """Mention rows of each raw url's newest committed scrape."""
-    done = commits.committed(spark, f"{target}/latest")
     log = commits.read_log(spark, f"{target}/latest", URL_LOG, with_commit=True)
     latest = log.groupBy("raw_url").agg(F.max("commit").alias("__c"))
-    rows = spark.read.parquet(f"{target}/rows").where(F.col("commit").isin(done))
+    rows = spark.read.parquet(f"{target}/rows").where(commits.is_live(spark, f"{target}/latest", False))
     keep = rows.join(latest, (rows["raw_url"] == latest["raw_url"]) & (rows["commit"] == latest["__c"]),
                      "left_semi")
     return keep.select(*MENTION_COLUMNS)

@@ -86,7 +86,7 @@ def test_type_check_example(spark):
 def test_listing_quarantine_law(spark):
     out = tempfile.mkdtemp(prefix="run-")
     bad = sales.listing_quarantine(spark, base("odd"), out)
-    clean = spark.read.parquet(f"{out}/side=clean").drop("reason")
+    clean = spark.read.parquet(f"{out}/listing/side=clean").drop("reason")
     union = sales.listing_batches_union(spark, base("odd"))
     assert bad.count() + clean.count() == union.count()
     assert union.exceptAll(clean.unionByName(bad.drop("reason"))).count() == 0
@@ -127,7 +127,7 @@ def test_upsert_ignores_a_stopped_commit(spark):
     profiles.upsert_profile_files(spark, lines.where(F.col("source_file") == first_file), target)
     stale = profiles.header_candidates(profiles.well_formed(profiles.parse_profiles(lines))).select(
         *profiles.UPSERT_SCHEMA.fieldNames()).withColumn("name", F.lit("half-written"))
-    stale.write.mode("overwrite").parquet(f"{target}/data/commit=2")
+    stale.write.parquet(f"{target}/data/commit=2/attempt={commits.new_attempt()}")
     assert commits.committed(spark, target) == [1]
     merged = profiles.upsert_profile_files(spark, lines, target)
     assert merged.exceptAll(header).count() == 0 and header.exceptAll(merged).count() == 0
