@@ -454,3 +454,25 @@ def listing_incremental_merge(spark: SparkSession, base: str, target: str | None
         load_new_batches(spark, rows, manifest, target, until)
     load_new_batches(spark, rows, manifest, target)
     return read_incremental_fact(spark, target)
+
+
+def seller_concentration_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per batch date, the share of listing rows and revenue held by the top seller.
+
+    Watches the hot seller that dominates the listings: rows and revenue per
+    (Fecha, Id) are pre-aggregated (partial aggregation absorbs the hot
+    seller), then each date keeps its top seller by rows (ties by Id) with a
+    mergeable ``max(struct)``.
+    """
+    per_seller = filled_union(spark, base).groupBy("Fecha", "Id").agg(
+        F.count(F.lit(1)).alias("rows"), money_sum("facturacion").alias("revenue"))
+    top = F.max(F.struct(F.col("rows"), F.col("revenue"), F.col("Id")))
+    per_day = per_seller.groupBy("Fecha").agg(
+        F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("sellers"), top.alias("top"))
+    return per_day.select(
+        "Fecha", "rows", "revenue", "sellers",
+        F.col("top.Id").alias("top_id"), F.col("top.rows").alias("top_rows"),
+        (F.col("top.rows") / F.col("rows")).alias("top_row_share"),
+        F.when(F.col("revenue") != 0, F.col("top.revenue") / F.col("revenue")).alias("top_revenue_share"),
+    )

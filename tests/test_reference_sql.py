@@ -18,6 +18,7 @@ JOBS = {
     "seller_daily_revenue": sales.seller_daily_revenue,
     "seller_ranking": sales.seller_ranking,
     "seller_ranking_topk": sales.seller_ranking_topk,
+    "seller_concentration_by_day": sales.seller_concentration_by_day,
     "seller_monthly_revenue": sales.seller_monthly_revenue,
     "title_units_by_month": sales.title_units_by_month,
     "listing_duplicate_rows": sales.listing_duplicate_rows,
