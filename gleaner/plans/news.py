@@ -14,6 +14,7 @@ import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ..functions.keys import fingerprint, last_segment
 from ..functions.people import (
@@ -402,7 +403,8 @@ def apply_news_batch(spark: SparkSession, batch: DataFrame, target: str, commit:
     equal scrapes are interchangeable, so re-applying rows is a no-op.
     """
     latest = latest_scrapes(batch)
-    current = commits.read_current(spark, target, ["raw_url"], schema).select(
+    current = commits.read_current(spark, target, ["raw_url"], schema,
+                                   only=latest.select(F.col("url").alias("raw_url"))).select(
         F.col("raw_url").alias("__url"), F.col("scraped_at").alias("__seen"))
     newer = latest.join(current, latest["url"] == current["__url"], "left").where(
         F.col("__seen").isNull() | (F.col("scraped_at") > F.col("__seen"))).drop("__url", "__seen")
@@ -414,8 +416,6 @@ def apply_news_batch(spark: SparkSession, batch: DataFrame, target: str, commit:
 
 def upsert_news(spark: SparkSession, news: DataFrame, target: str, until=None) -> None:
     """One restartable run: apply rows scraped at or after the committed high-water mark."""
-    from pyspark.sql.types import StructField, StructType, TimestampType
-
     mark_schema = StructType([StructField("mark", TimestampType())])
     last = commits.read_log(spark, target, mark_schema).agg(F.max("mark")).first()[0]
     batch = news if last is None else news.where(F.col("scraped_at") >= F.lit(last))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -102,8 +103,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import shutil
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="gleaner-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "gleaner"), "zip",
