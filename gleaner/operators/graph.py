@@ -17,7 +17,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     neighbours: a join of the edges with the labels and a partial ``min``
     aggregate per node, so a node with very many neighbours is reduced
     map-side. Rounds stop when no label changes (one count per round); the
-    labels are checkpointed each round so the plan does not grow.
+    labels are checkpointed each round so the plan does not grow. The number
+    of rounds is at most the longest shortest path in a component; if labels
+    still change after ``max_iterations`` rounds the job fails rather than
+    return partial clusters.
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
@@ -33,5 +36,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         updated = pin(updated)
         labels = updated.select("node", "label")
         if updated.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label").alias("cluster"))
+            return labels.select("node", F.col("label").alias("cluster"))
+    raise RuntimeError(f"labels still changing after {max_iterations} rounds; raise max_iterations")
