@@ -20,23 +20,33 @@ from ..plans.news import CLEAN_COLUMNS, MENTION_COLUMNS, clean_articles, latest_
 from ..sources import commits
 
 
-def _newer(spark: SparkSession, batch: DataFrame, target: str, schema: StructType) -> DataFrame:
-    """Latest scrape per url in ``batch`` that is later than the url's current scrape."""
-    latest = latest_scrapes(batch)
+def _newer(spark: SparkSession, latest: DataFrame, target: str, schema: StructType) -> DataFrame:
+    """Rows of ``latest`` (one per url) that are later than the url's current scrape."""
     current = commits.read_current(spark, target, ["url"], schema, only=latest.select("url")).select(
         F.col("url").alias("__url"), F.col("scraped_at").alias("__seen"))
     return latest.join(current, latest["url"] == current["__url"], "left").where(
         F.col("__seen").isNull() | (F.col("scraped_at") > F.col("__seen"))).drop("__url", "__seen")
 
 
+def _winners(batch: DataFrame) -> DataFrame:
+    """The batch's latest scrape per url, cached for its two uses in a merge.
+
+    The cache is rebuilt from the micro-batch if an executor is lost, and
+    released when the micro-batch is done.
+    """
+    return latest_scrapes(batch).persist()
+
+
 def start_news_dedup(news: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep the latest scrape of every raw url at ``target``."""
     spark = news.sparkSession
     schema = news.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commits.write_commit(spark, target, int(batch_id) + 1, _newer(spark, batch, target, schema),
+        latest = _winners(batch)
+        commits.write_commit(spark, target, int(batch_id) + 1, _newer(spark, latest, target, schema),
                              spark.createDataFrame([(int(batch_id),)], "batch long"))
+        latest.unpersist()
 
     writer = news.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -61,8 +71,9 @@ def start_news_mentions(news: DataFrame, target: str, checkpoint: str, **trigger
         commit = int(batch_id) + 1
         attempt = commits.new_attempt()
         part = f"commit={commit}/attempt={attempt}"
-        newer = _newer(spark, batch, f"{target}/latest", news.schema)
-        newer.write.parquet(f"{target}/staging/{part}")
+        latest = _winners(batch)
+        _newer(spark, latest, f"{target}/latest", news.schema).write.parquet(f"{target}/staging/{part}")
+        latest.unpersist()
         staged = spark.read.schema(news.schema).parquet(f"{target}/staging/{part}")
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
         clean = clean_articles(staged.withColumn("raw_url", F.col("url")), keep=("raw_url",)).select(
