@@ -42,6 +42,7 @@ from ..sources import commits
 from .profiles import current_headers, parsed_lines, well_formed
 from ..sources.tables import read_table
 
+#: Source tag stamped on every clean row: the site the articles were scraped from.
 SITE_PAGE = "cleary"
 RAW_COLUMNS = ("headline", "datePublished", "lawyer_names", "lawyer_link", "text", "url")
 CLEAN_COLUMNS = ("headline", "datePublished", "type", "url", "text", "lawyer_names", "lawyer_link",
