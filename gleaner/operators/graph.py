@@ -1,4 +1,4 @@
-"""Connected components of an edge table by iterative minimum-label propagation."""
+"""Connected components of an edge table by alternating large-star and small-star steps."""
 
 from __future__ import annotations
 
@@ -8,33 +8,40 @@ from pyspark.sql import functions as F
 from ..session import pin
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every greater neighbour of a node to the smallest node next to it."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return both.where(F.col("b") > F.col("a")).join(least, "a") \
+        .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    return edges.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")) \
+        .where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(``node``, ``cluster``) for every node of ``edges``; ``cluster`` is the smallest node
     (binary order) of the node's component.
 
-    Each round gives every node the smallest label among itself and its
-    neighbours: a join of the edges with the labels and a partial ``min``
-    aggregate per node, so a node with very many neighbours is reduced
-    map-side. Rounds stop when no label changes (one count per round); the
-    labels are checkpointed each round so the plan does not grow. The number
-    of rounds is at most the longest shortest path in a component; if labels
-    still change after ``max_iterations`` rounds the job fails rather than
-    return partial clusters.
+    Each round rewires the edges towards smaller nodes without joining or
+    splitting components, until every node links straight to the smallest
+    one. Chains shorten by a factor per round, so the number of rounds grows
+    with the logarithm of the longest one. A round is two joins on a partial
+    ``min``; its edges are checkpointed, so the plan does not grow and a lost
+    executor costs one round at most. Edges with a null end are ignored.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
-    both = pin(both)
-    labels = pin(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-                 .select(F.col("a").alias("node"), "label"))
-    for _ in range(max_iterations):
-        offered = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b") \
-            .groupBy("a").agg(F.min("offer").alias("offer"))
-        updated = labels.join(offered, labels["node"] == offered["a"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        updated = pin(updated)
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return labels.select("node", F.col("label").alias("cluster"))
-    raise RuntimeError(f"labels still changing after {max_iterations} rounds; raise max_iterations")
+    ends = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).where("x is not null and y is not null")
+    alone = ends.where("x = y").select(F.col("x").alias("node"), F.col("x").alias("cluster"))
+    links = pin(ends.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+    print_of = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")))
+    before, now = None, tuple(links.agg(*print_of).first())
+    while now != before:
+        links = pin(_small_star(_large_star(links)))
+        before, now = now, tuple(links.agg(*print_of).first())
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("cluster"))
+    return links.toDF("node", "cluster").unionByName(roots).unionByName(alone) \
+        .groupBy("node").agg(F.min("cluster").alias("cluster"))

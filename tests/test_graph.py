@@ -41,6 +41,15 @@ def test_components_match_union_find(spark):
     assert got == _union_find(edges)
 
 
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(300).selectExpr("id AS src", "id + 1 AS dst")
+    assert connected_components(edges).groupBy("cluster").count().collect() == [(0, 301)]
+
+
+def test_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_identity_clusters_sizes(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     out = news.person_identity_clusters(spark, base)
