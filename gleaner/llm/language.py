@@ -172,10 +172,17 @@ def _scores(key: str, model: LanguageModel) -> WordScores:
 
 
 def bounded_sample(labelled: DataFrame, key: str, label: str, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each label, chosen by a hash of the key; all rows of smaller labels."""
-    sizes = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("__rows"))
+    """About ``per_language`` rows of each label, chosen by a hash of the key; all rows of smaller labels.
+
+    The driver reads one count per language, so the texts are filtered where they are scanned.
+    """
+    sizes = {r[0]: r[1] for r in labelled.groupBy(label).agg(F.count(F.lit(1))).collect()}
     draw = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return labelled.join(sizes, label).where(draw * F.col("__rows") < per_language).drop("__rows")
+    crowded = [(lang, per_language / n) for lang, n in sizes.items() if n > per_language]
+    share = F.lit(1.0)
+    for lang, part in crowded:
+        share = F.when(F.col(label) == lang, part).otherwise(share)
+    return labelled.where(draw < share)
 
 
 def fit_languages(labelled: DataFrame, model_file: str, key: str = "doc_id", text: str = "text",
