@@ -160,16 +160,17 @@ def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5,
     return placed.select(*kept, "size", "source_size", "target", draws.alias("draws"))
 
 
-def mixed_documents(docs: DataFrame, shards: int = 8, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, shards: int = 8, key: str = "doc_id", text: str = "text", source: str = "source",
+                    **options) -> DataFrame:
     """The documents of the mix with their own columns, each as often as it is drawn, in shard order.
 
     A copy that the end of a target cuts stays whole if at least half of it was drawn.
     """
-    mixed = mix(docs, shards=shards, **options)
-    copies = mixed.select(*[F.col(c) for c in docs.columns if c not in ("size", "source_size", "target", "draws")],
-                          "size", F.explode("draws").alias("draw")).where(F.col("draw.words") * 2 >= F.col("size"))
+    rows = docs.select(key, text, source, F.struct(*docs.columns).alias("whole"))
+    copies = mix(rows, shards=shards, key=key, text=text, source=source, **options) \
+        .select("whole", "size", F.explode("draws").alias("draw")).where(F.col("draw.words") * 2 >= F.col("size"))
     return copies.repartitionByRange("draw.shard", "draw.place").sortWithinPartitions("draw.shard", "draw.place") \
-        .select(*docs.columns)
+        .select("whole.*")
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
