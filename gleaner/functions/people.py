@@ -31,10 +31,10 @@ ACRONYM_STOP_LIST = ("AIIB", "BV", "ESG", "GMBH", "INC", "IPO", "LLC", "LLP", "N
                      "SA", "SAS", "SPL", "UAE", "UK", "US", "USA")
 
 #: Sentence boundary: white space after ``.``, ``!``, ``?`` or ``;``, except
-#: after a single letter with a dot (K.C., D.C.) or Mr./Ms./Mrs./Dr.
+#: after a single letter with a dot (K.C., D.C., but not 5G.) or Mr./Ms./Mrs./Dr.
 SENTENCE_BREAK = (
     r"(?U)(?<=[.!?;])"
-    r"(?<!(?:^|[^\p{L}])\p{L}\.)"
+    r"(?<!(?:^|[^\p{L}\p{N}])\p{L}\.)"
     r"(?<!\b(?:Mr|Ms|Mrs|Dr)\.)"
     r"\s+"
 )
@@ -87,8 +87,7 @@ def initials_matches(s: Column) -> Column:
     zipped = F.arrays_zip(caps.alias("c"), last.alias("l"))
     stop = F.array(*[F.lit(x) for x in ACRONYM_STOP_LIST])
     return F.transform(zipped, lambda m: F.struct(
-        F.concat(F.regexp_replace(m["c"], r"\.", ""), F.lit(" "), m["l"]).alias("name"),
-        (~F.array_contains(stop, F.regexp_replace(m["c"], r"\.", ""))).alias("kept"),
+        F.concat(m["c"], F.lit(" "), m["l"]).alias("name"), (~F.array_contains(stop, m["c"])).alias("kept"),
     ))
 
 
@@ -124,9 +123,9 @@ def with_rule_people(df: DataFrame, text: str, out: str, model_candidates: str |
     are dropped. Score each name with ``confidence``.
 
     Each step is its own projection so that no intermediate array is
-    recomputed by the steps that read it, and the result is checkpointed:
-    exploding it must not copy the whole extraction into every field the
-    optimizer prunes through the generator.
+    recomputed by the steps that read it, and the result is checkpointed
+    without the text: exploding it must not copy the whole extraction into
+    every field the optimizer prunes through the generator.
     """
     tmp = ["__role", "__ps", "__pairs", "__names", "__resolved", "__keys"]
     role = F.filter(sentences(F.col(text)), is_role_sentence)
@@ -156,4 +155,4 @@ def with_rule_people(df: DataFrame, text: str, out: str, model_candidates: str |
     stripped = F.transform(firsts, lambda n: F.regexp_replace(n, r"(?U)^\s+|\s+$", ""))
     spaced = F.filter(stripped, lambda n: n.contains(" "))
     result = F.when(F.col(text).isNull(), F.lit(None)).otherwise(spaced)
-    return pin(staged.withColumn(out, result).drop(*tmp))
+    return pin(staged.withColumn(out, result).drop(*tmp, text))

@@ -37,7 +37,7 @@ from ..functions.text import (
 from ..operators.graph import connected_components
 from ..operators.ordering import number_rows
 from ..operators.rows import drop_empty_array_columns, latest_by, union_same_schema
-from ..session import RunStamp, pin, scratch_path
+from ..session import RunStamp, scratch_path
 from ..sources import commits
 from .profiles import current_headers, parsed_lines, well_formed
 from ..sources.tables import read_table
@@ -49,6 +49,8 @@ CLEAN_COLUMNS = ("headline", "datePublished", "type", "url", "text", "lawyer_nam
                  "capabilities", "scraped_at", "site_page", "id", "hash_cols")
 MENTION_BASE = ("article_id", "site_page", "datePublished", "headline", "url", "syncstartdatetime")
 MENTION_COLUMNS = (*MENTION_BASE, "lawyer_link", "match_source", "score_ml", "persons_ml", "persons_ml_norm")
+#: What link mentions are made of.
+LINK_COLUMNS = ("id", "site_page", "datePublished", "headline", "url", "lawyer_link")
 EXPECTED_TYPE = "deal brief"
 
 
@@ -81,9 +83,16 @@ def clean_articles(latest: DataFrame, site_page: str = SITE_PAGE, keep: tuple[st
     return cleaned.withColumn("hash_cols", fingerprint(F.col("url"), F.col("site_page"), F.col("id")))
 
 
-def clean_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The clean layer's rows without the load time."""
-    return clean_articles(latest_scrapes(records(spark, base))).select(*CLEAN_COLUMNS)
+def clean_rows(spark: SparkSession, base: str, *needed: str) -> DataFrame:
+    """The clean layer's rows without the load time, or only the ``needed`` columns of them.
+
+    Other columns are left out before the latest scrapes are found, as that
+    step packs whole rows; so article bodies are read only for jobs on text.
+    """
+    raw = records(spark, base)
+    if needed:
+        raw = raw.select(*[c for c in raw.columns if c in (*needed, "url", "scraped_at")])
+    return clean_articles(latest_scrapes(raw)).select(*(needed or CLEAN_COLUMNS))
 
 
 def publish_date(text: Column) -> Column:
@@ -101,13 +110,13 @@ def host_of(url: Column) -> Column:
 
 
 def flat_text(clean: DataFrame) -> DataFrame:
-    """Add ``clean_text``, the article body flattened to one line, and checkpoint.
+    """Add ``clean_text``, the article body flattened to one line.
 
-    The decoded body and its flattened form are materialised once in the
-    shared checkpoint folder, so the regular-expression chain and the
-    Python decoding are not re-run by each extraction step that reads them.
+    The chain of regular expressions is a projection of its own, so that the
+    last step can test and use its result without running it again.
     """
-    return pin(clean.withColumn("clean_text", finish_flat_text(flatten_text(F.col("text")))))
+    return clean.withColumn("__flat", flatten_text(F.col("text"))) \
+        .withColumn("clean_text", finish_flat_text(F.col("__flat"))).drop("__flat")
 
 
 def link_mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -127,7 +136,7 @@ def text_mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = ())
     """One row per person the role-sentence rules find in the article text."""
     flat = clean if "clean_text" in clean.columns else flat_text(clean)
     narrow = flat.select(*[c for c in flat.columns if c != "text"])
-    people = with_rule_people(narrow, "clean_text", "__p").drop("clean_text")
+    people = with_rule_people(narrow, "clean_text", "__p")
     return people.select(
         F.col("id").alias("article_id"), "site_page", "datePublished", "headline", "url",
         stamp.alias("syncstartdatetime"), F.explode("__p").alias("__person"), *carry,
@@ -139,13 +148,14 @@ def text_mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = ())
     )
 
 
-def mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Link rows and text rows stacked; the clean rows are decoded and flattened once.
+def mentions(clean: DataFrame, stamp: Column, carry: tuple[str, ...] = (), links: DataFrame | None = None) -> DataFrame:
+    """Link rows and text rows stacked.
 
     ``carry`` names extra columns of ``clean`` passed through to every row.
+    ``links`` may give the same articles without their texts.
     """
-    flat = flat_text(clean)
-    return union_same_schema(link_mentions(flat, stamp, carry), text_mentions(flat, stamp, carry))
+    return union_same_schema(link_mentions(clean if links is None else links, stamp, carry),
+                             text_mentions(clean, stamp, carry))
 
 
 # ---------------------------------------------------------------- layer jobs
@@ -175,7 +185,7 @@ def news_mentions(spark: SparkSession, base: str, out: str | None = None,
     """Write the mention line table; return it."""
     out = out or scratch_path(spark, "news_mentions")
     stamp = stamp or RunStamp()
-    mentions(clean_rows(spark, base), stamp.column()).write.parquet(f"{out}/mentions")
+    mentions(clean_rows(spark, base), stamp.column(), links=clean_rows(spark, base, *LINK_COLUMNS)).write.parquet(f"{out}/mentions")
     return spark.read.parquet(f"{out}/mentions")
 
 
@@ -217,7 +227,7 @@ def news_layers(spark: SparkSession, base: str, out: str | None = None) -> DataF
 
 def news_publish_dates(spark: SparkSession, base: str) -> DataFrame:
     """Publication date parsed from each clean article's ``datePublished`` text."""
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "url", "datePublished")
     published = publish_date(F.col("datePublished"))
     return clean.select("url", "datePublished", published.alias("published"),
                         published.isNotNull().alias("parsed"))
@@ -229,38 +239,42 @@ def article_id_collisions(spark: SparkSession, base: str) -> DataFrame:
     (id, url) pairs are made distinct first, so a hot id's urls are
     de-duplicated across many tasks before they are gathered.
     """
-    pairs = clean_rows(spark, base).select("id", "url").distinct()
-    grouped = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.collect_list("url").alias("urls"))
-    return grouped.where(F.col("n") >= 2).select("id", F.array_sort("urls").alias("urls"), "n")
+    pairs = clean_rows(spark, base, "id", "url").distinct()
+    shared = pairs.groupBy(F.col("id").alias("shared")).agg(F.count(F.lit(1)).alias("urls")).where("urls >= 2")
+    grouped = pairs.join(shared, F.col("id").eqNullSafe(F.col("shared")), "left_semi").groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_list("url").alias("urls"))
+    return grouped.select("id", F.array_sort("urls").alias("urls"), "n")
 
 
 def news_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per host, data-quality problems of the raw scraped news."""
     raw = records(spark, base)
-    cols = raw.columns
-    per_row = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    counted = ("url", "datePublished", "type")
+    mismatch = (F.col("lawyer_names").isNotNull() & F.col("lawyer_link").isNotNull()
+                & (F.size("lawyer_names") != F.size("lawyer_link")))
+    digest = F.sha2(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}), 256)
+    per_row = raw.groupBy(digest.alias("row"), *counted, F.col("text").isNull().alias("no_text"),
+                          mismatch.alias("mismatch")).agg(F.count(F.lit(1)).alias("n"))
 
     def weighted(cond: Column) -> Column:
         return F.sum(F.when(cond, F.col("n")).otherwise(0))
 
     with_host = per_row.withColumn("host", host_of(F.col("url")))
     bad_date = publish_date(clean_string(F.col("datePublished"))).isNull()
-    mismatch = (F.col("lawyer_names").isNotNull() & F.col("lawyer_link").isNotNull()
-                & (F.size("lawyer_names") != F.size("lawyer_link")))
     return with_host.groupBy("host").agg(
         F.sum("n").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).alias("repeated"),
         F.countDistinct("url").alias("urls"),
-        weighted(F.col("text").isNull()).alias("null_text"),
+        weighted(F.col("no_text")).alias("null_text"),
         weighted(bad_date).alias("bad_date"),
         weighted(type_violation(F.col("type"))).alias("bad_type"),
-        weighted(mismatch).alias("list_mismatch"),
+        weighted(F.col("mismatch")).alias("list_mismatch"),
     )
 
 
 def deals_by_firm_month(spark: SparkSession, base: str) -> DataFrame:
     """Published deal briefs per host and month, and how many link a lawyer."""
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "url", "type", "datePublished", "lawyer_link")
     month = F.trunc(publish_date(F.col("datePublished")), "month")
     briefs = clean.where(~type_violation(F.col("type")))
     with_link = F.exists("lawyer_link", lambda x: x.isNotNull())
@@ -270,7 +284,7 @@ def deals_by_firm_month(spark: SparkSession, base: str) -> DataFrame:
 
 def people_per_capability(spark: SparkSession, base: str) -> DataFrame:
     """Articles and distinct linked lawyers per cleaned practice area."""
-    clean = clean_rows(spark, base)
+    clean = clean_rows(spark, base, "url", "capabilities", "lawyer_link")
     caps = clean.select("url", F.explode(F.array_distinct("capabilities")).alias("capability"),
                         "lawyer_link").where(F.col("capability").isNotNull())
     articles = caps.groupBy("capability").agg(F.countDistinct("url").alias("articles"))
@@ -283,7 +297,7 @@ def people_per_capability(spark: SparkSession, base: str) -> DataFrame:
 
 def news_mention_rows(spark: SparkSession, base: str) -> DataFrame:
     """The mention line table computed in memory with one load time."""
-    return mentions(clean_rows(spark, base), RunStamp().column())
+    return mentions(clean_rows(spark, base), RunStamp().column(), links=clean_rows(spark, base, *LINK_COLUMNS))
 
 
 def mentions_by_month(spark: SparkSession, base: str) -> DataFrame:
@@ -306,7 +320,7 @@ def approx_distinct_people_by_month(spark: SparkSession, base: str) -> DataFrame
 
 def mention_profile_match(spark: SparkSession, base: str) -> DataFrame:
     """Link mentions joined to the profile header on url, keeping unmatched links."""
-    links = link_mentions(clean_rows(spark, base), F.lit(None).cast("timestamp_ntz"))
+    links = link_mentions(clean_rows(spark, base, *LINK_COLUMNS), F.lit(None).cast("timestamp_ntz"))
     header = current_headers(well_formed(parsed_lines(spark, base))).where(F.col("url").isNotNull()).select(
         F.col("url").alias("__purl"), F.col("id").alias("profile_id"), "name", "position")
     joined = links.join(header, links["lawyer_link"] == header["__purl"], "left")
@@ -315,12 +329,11 @@ def mention_profile_match(spark: SparkSession, base: str) -> DataFrame:
 
 def lawyer_deal_counts(spark: SparkSession, base: str) -> DataFrame:
     """Linked lawyers ranked by the number of distinct articles linking to them."""
-    links = link_mentions(clean_rows(spark, base), F.lit(None).cast("timestamp_ntz")).withColumn(
+    links = link_mentions(clean_rows(spark, base, *LINK_COLUMNS), F.lit(None).cast("timestamp_ntz")).withColumn(
         "published", publish_date(F.col("datePublished")))
-    per_article = links.select("lawyer_link", "url", "published").distinct()
+    per_article = links.groupBy("lawyer_link", "url").agg(F.min("published").alias("first"), F.max("published").alias("last"))
     counts = per_article.groupBy("lawyer_link").agg(
-        F.count(F.lit(1)).alias("articles"), F.min("published").alias("first_seen"),
-        F.max("published").alias("last_seen"))
+        F.count(F.lit(1)).alias("articles"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     ranked = number_rows(counts, [], [F.desc("articles"), F.asc("lawyer_link")], out="link_rank")
     return ranked.select("lawyer_link", "articles", "first_seen", "last_seen", "link_rank")
 
@@ -329,7 +342,7 @@ def lawyer_deal_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def article_flat_text(spark: SparkSession, base: str) -> DataFrame:
     """Each clean article's body flattened to one line."""
-    return flat_text(clean_rows(spark, base)).select("url", "id", "clean_text")
+    return flat_text(clean_rows(spark, base, "url", "id", "text")).select("url", "id", "clean_text")
 
 
 def role_sentences(spark: SparkSession, base: str) -> DataFrame:
@@ -377,14 +390,14 @@ def people_above_confidence(spark: SparkSession, base: str, min_conf: float = 0.
 
 def person_name_keys(spark: SparkSession, base: str) -> DataFrame:
     """Matching keys for every distinct name listed with an article."""
-    names = clean_rows(spark, base).select(F.explode("lawyer_names").alias("name")) \
+    names = clean_rows(spark, base, "lawyer_names").select(F.explode("lawyer_names").alias("name")) \
         .where(F.col("name").isNotNull()).distinct()
     return names.select("name", name_key(F.col("name")).alias("key"))
 
 
 def role_near_mention(spark: SparkSession, base: str, radius: int = 120) -> DataFrame:
     """Whether a role word appears within ``radius`` characters of each listed name."""
-    flat = flat_text(clean_rows(spark, base))
+    flat = flat_text(clean_rows(spark, base, "url", "text", "lawyer_names"))
     pairs = flat.select("url", "clean_text", F.explode(
         F.array_distinct(F.filter("lawyer_names", lambda x: x.isNotNull()))).alias("name"))
     pos = F.expr("instr(clean_text, name)") - 1
@@ -457,7 +470,7 @@ def person_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     name and link at the same position. A node's cluster is the smallest
     node text of its connected component; size counts its nodes.
     """
-    clean = clean_rows(spark, base).where(
+    clean = clean_rows(spark, base, "lawyer_names", "lawyer_link").where(
         F.size("lawyer_names") == F.size("lawyer_link"))
     pairs = clean.select(F.explode(F.arrays_zip("lawyer_names", "lawyer_link")).alias("p")).select(
         F.col("p.lawyer_names").alias("name"), F.col("p.lawyer_link").alias("link"))

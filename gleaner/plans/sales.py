@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from ..operators.ordering import number_rows, running_sum, top_k
-from ..session import bounded_broadcast, pin, scratch_path
+from ..session import pin, scratch_path
 from ..sources import commits
 from ..sources.batches import LISTING_COLUMNS, batch_date, stack_batches
 from ..sources.sinks import current_version, read_back, replace_partitioned, write_csv, write_partitioned, write_table
@@ -330,7 +330,7 @@ def late_batches(spark: SparkSession, base: str) -> DataFrame:
     dates = number_rows(manifest.select("d").distinct(), [], [F.asc("d")], out="di")
     n_dates = dates.agg(F.max("di")).first()[0] or 0
     levels = max(1, int(n_dates).bit_length())
-    files = manifest.join(bounded_broadcast(dates), "d").withColumn("idx", F.col("di") - 1)
+    files = manifest.join(dates, "d").withColumn("idx", F.col("di") - 1)
 
     level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
     points = files.select(
@@ -430,7 +430,7 @@ def read_incremental_fact(spark: SparkSession, target: str) -> DataFrame:
     log = commits.read_log(spark, target, LOADED_SCHEMA, with_commit=True)
     latest = log.groupBy("batch_file").agg(F.max("commit").alias("__c"))
     data = commits.read_data(spark, target, FACT_SCHEMA)
-    current = data.join(bounded_broadcast(latest), (data["batch_file"] == latest["batch_file"])
+    current = data.join(latest, (data["batch_file"] == latest["batch_file"])
                         & (data["commit"] == latest["__c"]), "left_semi")
     return current.withColumn("Id", F.coalesce(F.col("Id"), F.lit(""))).select(*FACT_COLUMNS)
 

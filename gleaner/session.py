@@ -2,7 +2,6 @@
 
 * one load time per run (``RunStamp``), stamped on every layer a job writes;
 * the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``;
-* ``bounded_broadcast``: broadcast a join side only after proving its size.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Default row bound under which a join side may be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class RunStamp:
@@ -74,20 +70,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/gleaner/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (a bounded action)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
-
-    Otherwise the frame is returned unchanged and Spark plans a shuffle join
-    (with AQE's runtime skew splitting) instead.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 _SHIPPED: set[str] = set()
 
 

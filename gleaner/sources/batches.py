@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
-from ..session import bounded_broadcast
 
 #: The listing columns and their types, as batch files carry them.
 LISTING_TYPES: dict[str, DataType] = {
@@ -63,16 +62,19 @@ def stack_batches(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     values and get a null ``Fecha``. Repeats are kept and nothing is
     trimmed or filled.
 
-    The manifest has one small row per file and is broadcast only after
-    its row count is proven bounded; beyond that it is shuffle-joined.
+    A listing column of another type than declared is an error, not a cast.
     """
+    clashes = {f.name: f.dataType.simpleString() for f in rows.schema
+               if f.name in LISTING_TYPES and f.dataType != LISTING_TYPES[f.name]}
+    if clashes:
+        raise TypeError(f"listing columns have other types than declared: {clashes}")
     meta = manifest.select(
         F.col("batch_file").alias("__mf"),
         batch_date(F.col("batch_date")).alias("Fecha"),
         F.transform("columns", lambda c: F.lower(c)).alias("__cols"),
         F.lit(True).alias("__known"),
     )
-    joined = rows.join(bounded_broadcast(meta), rows["batch_file"] == meta["__mf"], "left")
+    joined = rows.join(meta, rows["batch_file"] == meta["__mf"], "left")
 
     def present(name: str) -> Column:
         listed = F.array_contains(F.col("__cols"), F.lit(name.lower()))
@@ -81,5 +83,5 @@ def stack_batches(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.select(
         "batch_file",
         "Fecha",
-        *[present(name).cast(t).alias(name) for name, t in LISTING_TYPES.items()],
+        *[present(name).alias(name) for name in LISTING_TYPES],
     )

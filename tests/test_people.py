@@ -9,9 +9,9 @@ from gleaner.functions.people import confidence, initials_matches, nickname_matc
 
 def _people(spark, rows):
     df = spark.createDataFrame(rows, "text string, cands array<string>")
-    out = with_rule_people(df, "text", "p", model_candidates="cands")
-    return [(r["text"], r["p"], r["c"]) for r in
-            out.select("text", "p", F.transform("p", confidence).alias("c")).collect()]
+    out = with_rule_people(df.withColumn("case", F.col("text")), "text", "p", model_candidates="cands")
+    return [(r["case"], r["p"], r["c"]) for r in
+            out.select("case", "p", F.transform("p", confidence).alias("c")).collect()]
 
 
 def test_rule_cases(spark):
@@ -36,7 +36,7 @@ def test_rule_cases(spark):
 
 def test_null_text_gives_null(spark):
     df = spark.createDataFrame([(None,)], "text string")
-    assert with_rule_people(df, "text", "p").first()["p"] is None
+    assert with_rule_people(df.withColumn("case", F.col("text")), "text", "p").first()["p"] is None
 
 
 def test_matches(spark):

@@ -109,7 +109,7 @@ def test_model_held_out_recall(spark):
     train, test = clean.where(split == 0), clean.where(split == 1)
     lexicon = people_model.train_given_names(train)
     flat = news.flat_text(test)
-    found = people_model.recognise(flat.select("url", "clean_text"), lexicon)
+    found = people_model.recognise(flat.select(F.col("url").alias("raw_url"), "clean_text"), lexicon).withColumnRenamed("raw_url", "url")
     listed = flat.select("url", "clean_text", F.explode("lawyer_names").alias("name")).where(
         F.expr("instr(clean_text, name) > 0") & F.col("name").contains(" "))
     hits = listed.join(found, "url").where(F.array_contains("candidates", F.col("name")))
