@@ -14,11 +14,11 @@ only texts still apart after that meet all others of their lists.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -32,6 +32,8 @@ SLOT_BITS = 20
 COUNTED = 4_000_000
 #: Shingles seen less often than this count as rare.
 COMMON = 8
+#: Bits of the table that tells which ids may be needed, whatever the number of ids.
+SIEVE = 1 << 18
 
 
 def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
@@ -107,8 +109,28 @@ def alike(one, other, percent: int):
     return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 
 
+def sieve(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that every id in ``ids`` passes, and few others as long as those are few.
+
+    It spares a join from moving wide rows that cannot match. The driver reads
+    a table of fixed size; the join after it decides.
+    """
+    def slot(x: Column) -> Column:
+        return F.pmod(F.xxhash64(x), F.lit(SIEVE))
+
+    at = slot(F.col(ids.columns[0]))
+    marks = np.zeros(SIEVE // 32, np.int64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 32).cast("int"))
+    for word, bits in ids.groupBy(F.floor(at / 32)).agg(F.bit_or(bit)).collect():
+        marks[word] = bits
+    table = F.expr(f"array({','.join(f'{x}L' for x in marks)})")
+    return lambda x: F.getbit(F.get(table, F.floor(slot(x) / 32).cast("int")), (slot(x) % 32).cast("int")) == 1
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` of their union."""
+    pairs = pin(pairs)
+    sets = sets.where(sieve(pairs.select(F.explode(F.array("a", "b")).alias("id")))(F.col("id")))
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -135,6 +157,8 @@ def link_lists(lists: DataFrame, sets: DataFrame, percent: int, rounds: int = 3)
             .select("list", "top.main", F.col("top.pivot.id").alias("other"), F.col("top.pivot.size").alias("other_size"),
                     (F.col("all") - F.col("top.n")).alias("apart"), "all")
         pivots = pin(pivots)
+        if links is not None and pivots.isEmpty():
+            break
         outside = marked.join(pivots, "list").where(F.col("part") != F.col("main"))
         if turn < rounds:
             pairs = outside.where(alike(F.col("size"), F.col("other_size"), percent))
@@ -164,13 +188,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     frequency = shingle_frequencies(rows.select("text"), words)
     found = pin(set_prefixes(rows, words, percent, frequency))
     texts = found.where("size > 0").groupBy("group", "same", "size").agg(F.min("id").alias("id"))
-    posts = found.where("size > 0").select(F.explode("prefix").alias("list"), "group").distinct()
-    shared = posts.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("list")
+    posts = found.where("size > 0").select(F.explode("prefix").alias("list"), "group")
+    shared = posts.groupBy("list").agg(F.min("group").alias("one"), F.max("group").alias("other")) \
+        .where("one != other").select("list")
     texts = pin(texts)
     within = texts.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group", F.col("group").alias("list"))
-    lists = pin(posts.join(shared, "list").select("group", "list").unionByName(within)
+    lists = pin(posts.join(shared, "list").select("group", "list").distinct().unionByName(within)
                 .join(texts, "group").select("list", "id", "size"))
-    sets = pin(whole_sets(rows.join(lists.select("id").distinct(), "id"), words))
+    wanted = lists.select("id").distinct()
+    sets = pin(whole_sets(rows.where(sieve(wanted)(F.col("id"))).join(wanted, "id"), words))
     parts = connected_components(link_lists(lists, sets, percent), "a", "b").toDF("text_id", "root")
     named = texts.select("same", F.col("id").alias("text_id")).join(parts, "text_id", "left") \
         .select("same", F.coalesce("root", "text_id").alias("component_id"))

@@ -69,10 +69,10 @@ def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
             if b - a >= words:
                 yield np.unique(mixed[a:b - words + 1])
             elif b > a:
-                whole = np.uint64(b - a)
+                whole = np.array([b - a], np.uint64)
                 for h in hashes[a:b]:
-                    whole = scramble(np.array([whole * np.uint64(INVERSE) + h]))[0]
-                yield np.array([whole])
+                    whole = scramble(whole * np.uint64(INVERSE) + h)
+                yield whole
             else:
                 yield np.empty(0, np.uint64)
         first = last
