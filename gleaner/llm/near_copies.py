@@ -129,7 +129,6 @@ def sieve(ids: DataFrame) -> Callable[[Column], Column]:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` of their union."""
-    pairs = pin(pairs)
     sets = sets.where(sieve(pairs.select(F.explode(F.array("a", "b")).alias("id")))(F.col("id")))
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -142,7 +141,7 @@ def link_lists(lists: DataFrame, sets: DataFrame, percent: int, rounds: int = 3)
 
     ``lists`` has (list, id, size): texts that share a list may be similar.
     """
-    links = None
+    links = tested = None
     for turn in range(rounds + 1):
         if links is None:
             marked = lists.withColumn("part", F.col("id"))
@@ -169,6 +168,8 @@ def link_lists(lists: DataFrame, sets: DataFrame, percent: int, rounds: int = 3)
                 (F.col("part") != F.col("other_part")) & alike(F.col("size"), F.col("other_size"), percent)
                 & ((F.col("other_part") == F.col("main")) | (F.col("id") < F.col("other"))))
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        pairs = pin(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        tested = pairs if tested is None else tested.unionByName(pairs)
         found = pin(confirmed(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
     return links
