@@ -14,11 +14,11 @@ only texts still apart after that meet all others of their lists.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -33,7 +33,9 @@ COUNTED = 4_000_000
 #: Shingles seen less often than this count as rare.
 COMMON = 8
 #: Bits of the table that tells which ids may be needed, whatever the number of ids.
-SIEVE = 1 << 18
+SIEVE = 1 << 22
+#: Bits of a set's parity sketch.
+SKETCH = 1024
 
 
 def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
@@ -72,7 +74,11 @@ def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def set_prefixes(rows: DataFrame, words: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """(id, size, same, group, prefix): ``same`` is equal for equal sets, ``group`` for equal prefixes and sizes."""
+    """(id, size, same, group, prefix, sketch) of each row.
+
+    ``same`` is equal for equal sets, ``group`` for equal prefixes and sizes.
+    ``sketch`` tells for each slot whether an odd number of shingles falls in it.
+    """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -84,24 +90,59 @@ def set_prefixes(rows: DataFrame, words: int, percent: int, frequency: np.ndarra
                 prefix = np.sort(np.partition(order, length - 1)[:length]) if size else order
                 summary = np.array([scramble(found).sum(), np.bitwise_xor.reduce(found, initial=0), size], np.uint64)
                 group = scramble(prefix * (2 * np.arange(length, dtype=np.uint64) + 1)).sum() + np.uint64(size)
-                out.append((size, summary.tobytes(), int(np.uint64(group).view(np.int64)), prefix.view(np.int64)))
-            size, same, group, prefix = zip(*out, strict=True) if out else ((),) * 4
+                odd = np.bincount((found % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+                out.append((size, summary.tobytes(), int(np.uint64(group).view(np.int64)), prefix.view(np.int64),
+                            np.packbits(odd.astype(np.uint8)).view(np.int64)))
+            size, same, group, prefix, sketch = zip(*out, strict=True) if out else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(size, pa.int64()), pa.array(same, pa.binary()), pa.array(group, pa.int64()),
-                 pa.array(prefix, pa.list_(pa.int64()))], ["id", "size", "same", "group", "prefix"])
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))],
+                ["id", "size", "same", "group", "prefix", "sketch"])
 
     return rows.mapInArrow(prefixes, f"id {rows.schema['id'].dataType.simpleString()}, size long, same binary, "
-                                     "group long, prefix array<long>")
+                                     "group long, prefix array<long>, sketch array<long>")
+
 
+def sets_of(ids: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """(id, shingles) of the rows named by ``ids``, and of few others as long as those are few.
+
+    A table of fixed size, which the driver reads, tells which rows may be
+    named. It spares the join after it from moving sets that cannot match.
+    """
+    def slot(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(SIEVE))
+
+    at = slot(ids.columns[0])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+    marked = ids.groupBy(F.floor(at / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(SIEVE // 64, np.int64)
+    marks[marked["word"].to_numpy()] = marked["bits"].to_numpy()
 
-def whole_sets(rows: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of each row."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch["slot"].to_numpy()
+            batch = batch.filter(pa.array((marks[place // 64] >> (place % 64) & 1).astype(bool)))
             found = [x.view(np.int64) for x in shingle_sets(batch["text"].to_pylist(), words)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return rows.mapInArrow(sets, f"id {rows.schema['id'].dataType.simpleString()}, shingles array<long>")
+    return rows.select("id", "text", slot("id").alias("slot")).mapInArrow(
+        sets, f"id {rows.schema['id'].dataType.simpleString()}, shingles array<long>")
+
+
+def group_lists(found: DataFrame) -> DataFrame:
+    """(group, list): the groups that share a prefix shingle with another one.
+
+    Near copies share most of their prefixes, so many shingles name the very
+    same groups; one list stands for all of those.
+    """
+    posts = found.where("size > 0").select(F.explode("prefix").alias("list"), "group")
+    shared = posts.groupBy("list").agg(F.min("group").alias("one"), F.max("group").alias("other")) \
+        .where("one != other").select("list")
+    members = pin(posts.join(shared, "list").select("list", "group").distinct())
+    marks = [F.bit_xor(F.xxhash64("group", F.lit(k))) for k in range(2)]
+    kept = members.groupBy("list").agg(F.struct(F.count(F.lit(1)), *marks).alias("groups")) \
+        .groupBy("groups").agg(F.min("list").alias("list")).select("list")
+    return members.join(kept, "list", "left_semi").select("group", "list")
 
 
 def alike(one, other, percent: int):
@@ -109,37 +150,31 @@ def alike(one, other, percent: int):
     return F.least(one, other) * 100 >= F.greatest(one, other) * percent
 
 
-def sieve(ids: DataFrame) -> Callable[[Column], Column]:
-    """A test that every id in ``ids`` passes, and few others as long as those are few.
+def plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches do not rule out.
 
-    It spares a join from moving wide rows that cannot match. The driver reads
-    a table of fixed size; the join after it decides.
+    Every slot in which two sketches differ holds a shingle that only one of
+    the sets has, so no pair that is similar enough is lost.
     """
-    def slot(x: Column) -> Column:
-        return F.pmod(F.xxhash64(x), F.lit(SIEVE))
+    both = pairs.join(sketches.toDF("a", "x_size", "x"), "a").join(sketches.toDF("b", "y_size", "y"), "b")
+    apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    return both.where(apart * (100 + percent) <= (F.col("x_size") + F.col("y_size")) * (100 - percent)).select("a", "b")
 
-    at = slot(F.col(ids.columns[0]))
-    marks = np.zeros(SIEVE // 32, np.int64)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 32).cast("int"))
-    for word, bits in ids.groupBy(F.floor(at / 32)).agg(F.bit_or(bit)).collect():
-        marks[word] = bits
-    table = F.expr(f"array({','.join(f'{x}L' for x in marks)})")
-    return lambda x: F.getbit(F.get(table, F.floor(slot(x) / 32).cast("int")), (slot(x) % 32).cast("int")) == 1
 
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share at least ``percent`` of their union."""
-    sets = sets.where(sieve(pairs.select(F.explode(F.array("a", "b")).alias("id")))(F.col("id")))
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), rows, words)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b")
 
 
-def link_lists(lists: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
+def link_lists(lists: DataFrame, sketches: DataFrame, rows: DataFrame, words: int, percent: int, rounds: int = 3) -> DataFrame:
     """Links (a, b) that connect every two texts in the same component of the similarity graph.
 
     ``lists`` has (list, id, size): texts that share a list may be similar.
+    ``sketches`` has (id, size, sketch), and ``rows`` the texts themselves.
     """
     links = tested = None
     for turn in range(rounds + 1):
@@ -170,7 +205,7 @@ def link_lists(lists: DataFrame, sets: DataFrame, percent: int, rounds: int = 3)
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         pairs = pin(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.unionByName(pairs)
-        found = pin(confirmed(pairs, sets, percent))
+        found = pin(confirmed(pin(plausible(pairs, sketches, percent)), rows, words, percent))
         links = found if links is None else links.unionByName(found)
     return links
 
@@ -188,17 +223,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     frequency = shingle_frequencies(rows.select("text"), words)
     found = pin(set_prefixes(rows, words, percent, frequency))
-    texts = found.where("size > 0").groupBy("group", "same", "size").agg(F.min("id").alias("id"))
-    posts = found.where("size > 0").select(F.explode("prefix").alias("list"), "group")
-    shared = posts.groupBy("list").agg(F.min("group").alias("one"), F.max("group").alias("other")) \
-        .where("one != other").select("list")
-    texts = pin(texts)
+    texts = pin(found.where("size > 0").groupBy("group", "same", "size").agg(F.min("id").alias("id")))
     within = texts.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group", F.col("group").alias("list"))
-    lists = pin(posts.join(shared, "list").select("group", "list").distinct().unionByName(within)
-                .join(texts, "group").select("list", "id", "size"))
-    wanted = lists.select("id").distinct()
-    sets = pin(whole_sets(rows.where(sieve(wanted)(F.col("id"))).join(wanted, "id"), words))
-    parts = connected_components(link_lists(lists, sets, percent), "a", "b").toDF("text_id", "root")
+    lists = pin(group_lists(found).unionByName(within).join(texts, "group").select("list", "id", "size"))
+    links = link_lists(lists, found.select("id", "size", "sketch"), rows, words, percent)
+    parts = connected_components(links, "a", "b").toDF("text_id", "root")
     named = texts.select("same", F.col("id").alias("text_id")).join(parts, "text_id", "left") \
         .select("same", F.coalesce("root", "text_id").alias("component_id"))
     return found.join(named, "same", "left").select(
