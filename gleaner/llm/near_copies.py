@@ -34,10 +34,19 @@ COUNTED = 4_000_000
 COMMON = 8
 #: Bits of the table that tells which ids may be needed, whatever the number of ids.
 SIEVE = 1 << 22
+#: Rows whose sets a worker holds at once.
+HELD_ROWS = 256
 #: Bits of a set's parity sketch.
 SKETCH = 1024
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to hold the sets of."""
+    for batch in batches:
+        for start in range(0, len(batch), HELD_ROWS):
+            yield batch.slice(start, HELD_ROWS)
+
+
 def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
     """A fixed-size table of how common shingles are: the logarithm of the count of the commonest in each slot.
 
@@ -56,7 +65,7 @@ def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
                                               ["shingle", "n"])
 
         size = 0
-        for batch in batches:
+        for batch in few_rows(batches):
             for found in shingle_sets(batch["text"].to_pylist(), words):
                 held.append(found)
                 size += len(found)
@@ -80,7 +89,7 @@ def set_prefixes(rows: DataFrame, words: int, percent: int, frequency: np.ndarra
     ``sketch`` tells for each slot whether an odd number of shingles falls in it.
     """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             out = []
             for found in shingle_sets(batch["text"].to_pylist(), words):
                 size = len(found)
@@ -119,7 +128,7 @@ def sets_of(ids: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     marks[marked["word"].to_numpy()] = marked["bits"].to_numpy()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             place = batch["slot"].to_numpy()
             batch = batch.filter(pa.array((marks[place // 64] >> (place % 64) & 1).astype(bool)))
             found = [x.view(np.int64) for x in shingle_sets(batch["text"].to_pylist(), words)]
