@@ -37,7 +37,7 @@ SIEVE = 1 << 22
 #: Rows whose sets a worker holds at once.
 HELD_ROWS = 256
 #: Bits of a set's parity sketch.
-SKETCH = 1024
+SKETCH = 4096
 
 
 def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
