@@ -2,8 +2,8 @@
 
 Documents are dealt into shards of bounded size. Each shard builds a BM25
 inverted index over its token ids. The document that opens a window is its
-seed: the index returns the unused documents that share its most telling
-tokens, and they fill the window in that order. A document that does not
+seed: the index ranks the unused documents by all tokens that they share
+with it, and they fill the window in that order. A document that does not
 fit is cut, and its rest opens the next window, so only the last window of
 a shard can have room left.
 """
@@ -31,8 +31,7 @@ PIECES = "doc_id {key}, start long, length long, doc_tokens long, sequence_id lo
 class Bm25Index:
     """An inverted index over documents given as arrays of token ids."""
 
-    def __init__(self, docs: list[np.ndarray], query_terms: int):
-        self.query_terms = query_terms
+    def __init__(self, docs: list[np.ndarray]):
         lengths = np.array([len(d) for d in docs])
         parts = [np.unique(d, return_counts=True) for d in docs]
         self.ends = np.cumsum([0, *(len(terms) for terms, _ in parts)])
@@ -49,12 +48,9 @@ class Bm25Index:
         self.size = len(docs)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a telling token with ``seed``, best score first."""
-        own = slice(self.ends[seed], self.ends[seed + 1])
-        terms, weights = self.terms[own], self.weights[own]
-        if len(terms) > self.query_terms:
-            terms = terms[np.argpartition(-weights, self.query_terms)[:self.query_terms]]
-        spans = [slice(self.first[t], self.first[t + 1]) for t in terms]
+        """Unused documents that share a token with ``seed``, best score over all its tokens first."""
+        terms = self.terms[self.ends[seed]:self.ends[seed + 1]]
+        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True)]
         found = np.concatenate([self.postings[s] for s in spans])
         score = np.bincount(found, np.concatenate([self.scores[s] for s in spans]), self.size)
         score[~unused] = 0
@@ -62,9 +58,9 @@ class Bm25Index:
         return hits[np.argsort(-score[hits], kind="stable")]
 
 
-def fill_windows(docs: list[np.ndarray], window: int, query_terms: int) -> Iterator[tuple[int, int, int, int, int]]:
+def fill_windows(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece; each token lies in exactly one."""
-    index = Bm25Index(docs, query_terms)
+    index = Bm25Index(docs)
     unused = np.ones(len(docs), bool)
     upcoming = iter(range(len(docs)))
     ranked: Iterator[int] = iter(())
@@ -88,7 +84,7 @@ def fill_windows(docs: list[np.ndarray], window: int, query_terms: int) -> Itera
 
 
 def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, key: str = "doc_id", text: str = "text",
-         end_id: int = 0, shard_bytes: int = 8 << 20, query_terms: int = 24) -> DataFrame:
+         end_id: int = 0, shard_bytes: int = 8 << 20) -> DataFrame:
     """One row per piece of a document: where it starts, its ids, and its place in a sequence.
 
     Every document ends with ``end_id``; a null or empty text is that id
@@ -115,7 +111,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, key: str = "d
             ids += [np.frombuffer(x + end, "<u4") for x in encode(batch["text"].to_pylist())]
         base = TaskContext.get().partitionId() << 32
         pieces = []
-        for piece in fill_windows(ids, window, query_terms) if ids else ():
+        for piece in fill_windows(ids, window) if ids else ():
             pieces.append(piece)
             if len(pieces) == 4096:
                 yield rows_of(pieces, pa.array(keys, kind), ids, base)

@@ -115,10 +115,17 @@ def test_packing_holds_every_id_once(docs, empty):
 
 def test_a_window_is_filled_with_related_documents():
     topics = [np.arange(k * 100, k * 100 + 20) for k in (0, 1, 0, 1, 0, 1)]
-    order = [piece[0] for piece in packing.fill_windows(topics, 60, 8)]
+    order = [piece[0] for piece in packing.fill_windows(topics, 60)]
     assert order == [0, 2, 4, 1, 3, 5]
 
 
+def test_tokens_of_one_document_do_not_hide_its_neighbours():
+    own = [np.arange(1000 * k, 1000 * k + 40) for k in range(1, 5)]
+    shared = [np.arange(k * 100, k * 100 + 10) for k in (0, 1, 1, 0)]
+    docs = [np.concatenate(pair) for pair in zip(own, shared, strict=True)]
+    assert [piece[0] for piece in packing.fill_windows(docs, 100)] == [0, 3, 1, 2]
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, empty):
     more = spark.range(100, 900).selectExpr("id AS doc_id", "repeat('x', int(id * 37 % 501)) AS text")
     got = sharding.shard_documents(docs.select("doc_id", "text").unionByName(more), 4).collect()
