@@ -1,7 +1,9 @@
 """Packing documents into fixed windows of tokens, each filled with lexically related text.
 
-Documents are dealt into shards of bounded size. Each shard builds a BM25
-inverted index over its token ids. The document that opens a window is its
+Documents are dealt by content into shards of bounded size, so that related
+ones meet in a shard however large the table is. Each shard builds a BM25
+inverted index over its token ids, weighted by the document frequencies of the
+whole table. The document that opens a window is its
 seed: the index ranks the unused documents by all tokens that they share
 with it, and they fill the window in that order. A document that does not
 fit is cut, and its rest opens the next window, so only the last window of
@@ -15,36 +17,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import scratch_path, ship_package
 from ..sources.tables import read_table
+from .content_groups import ContentGroups, TokenWeights, sketch
 from .token_ids import chunk_ids
 
-#: BM25's usual saturation and length constants.
-K1, B = 1.2, 0.75
+#: Documents from which the shards' contents are learned: for every shard, and besides.
+SAMPLE = 16, 2000
 PIECES = "doc_id {key}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class Bm25Index:
     """An inverted index over documents given as arrays of token ids."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], weights: TokenWeights):
         lengths = np.array([len(d) for d in docs])
         parts = [np.unique(d, return_counts=True) for d in docs]
         self.ends = np.cumsum([0, *(len(terms) for terms, _ in parts)])
         self.terms = np.concatenate([p[0] for p in parts]).astype(np.int64)
         count = np.concatenate([p[1] for p in parts])
         owner = np.repeat(np.arange(len(docs)), np.diff(self.ends))
-        frequency = np.bincount(self.terms)
-        idf = np.log1p((len(docs) - frequency + 0.5) / (frequency + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean()))
-        self.weights = idf[self.terms] * count * (K1 + 1) / (count + norm[owner])
+        self.weights = weights.weigh(self.terms, count, lengths[owner])
         order = np.argsort(self.terms, kind="stable")
         self.postings, self.scores = owner[order], self.weights[order]
-        self.first = np.concatenate([[0], np.cumsum(frequency)])
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(self.terms))])
         self.size = len(docs)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
@@ -58,9 +59,9 @@ class Bm25Index:
         return hits[np.argsort(-score[hits], kind="stable")]
 
 
-def fill_windows(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def fill_windows(docs: list[np.ndarray], window: int, weights: TokenWeights) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece; each token lies in exactly one."""
-    index = Bm25Index(docs)
+    index = Bm25Index(docs, weights)
     unused = np.ones(len(docs), bool)
     upcoming = iter(range(len(docs)))
     ranked: Iterator[int] = iter(())
@@ -83,6 +84,46 @@ def fill_windows(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int
             ranked = iter(index.neighbours(doc, unused).tolist())
 
 
+def arrays_of(ids: pa.Array, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in ids.to_pylist()]
+
+
+def document_frequency(encoded: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
+    """In how many documents of the whole table each token stands."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for ids in arrays_of(batch["ids"], kind):
+                frequency[np.unique(ids)] += 1
+        token = np.flatnonzero(frequency)
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(frequency[token])], ["token", "n"])
+
+    found = encoded.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(vocabulary, np.int64)
+    frequency[found["token"].to_numpy()] = found["n"].to_numpy()
+    return frequency
+
+
+def learn_groups(encoded: DataFrame, weights: TokenWeights, kind: str, documents: int, total: int,
+                 shard_bytes: int) -> ContentGroups:
+    """Groups of about ``shard_bytes`` of text, learned from documents chosen by a hash."""
+    if total <= shard_bytes:
+        return ContentGroups.learn(sketch([], weights), np.zeros(0), 1)
+    share = min(1.0, (SAMPLE[0] * total / shard_bytes + SAMPLE[1]) / documents)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = sketch(arrays_of(batch["ids"], kind), weights)
+            yield pa.RecordBatch.from_arrays([batch["size"], pa.array([p.tobytes() for p in points], pa.binary())],
+                                             ["size", "point"])
+
+    chosen = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(1 << 30)) < share * (1 << 30)
+    found = encoded.where(chosen).select("size", "ids").mapInArrow(draw, "size long, point binary") \
+        .orderBy("size", "point").toArrow()
+    points = np.frombuffer(b"".join(found["point"].to_pylist()), np.float32).reshape(found.num_rows, -1)
+    return ContentGroups.learn(points, found["size"].to_numpy() / share, shard_bytes)
+
+
 def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, key: str = "doc_id", text: str = "text",
          end_id: int = 0, shard_bytes: int = 8 << 20) -> DataFrame:
     """One row per piece of a document: where it starts, its ids, and its place in a sequence.
@@ -92,43 +133,70 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, key: str = "d
     Columns other than ``key`` and ``text`` are not read. ``ids`` holds
     little-endian unsigned 32-bit integers. Shards hold about
     ``shard_bytes`` of text (a longer document is a shard of its own size),
-    so the memory of a task does not grow with the table.
+    so the memory of a task does not grow with the table. The driver holds
+    about 8 KB for each shard. Token ids are kept in the shared checkpoint
+    folder, so that each text is encoded once.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    total = rows.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0] or 0
-    shards = int(total // shard_bytes) + 1
-    end = np.array([end_id], "<u4").tobytes()
-    schema = PIECES.format(key=rows.schema["doc_id"].dataType.simpleString())
+    key_type = rows.schema["doc_id"].dataType.simpleString()
+    vocabulary = max(len(chunk_ids(tokenizer_file).opens), end_id + 1)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = chunk_ids(tokenizer_file).encode(batch["text"].to_pylist())
+            ids = [np.append(np.frombuffer(x, "<u4"), end_id).astype(kind) for x in found]
+            size = pc.add(pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64()), 1)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], size, pa.array(map(len, ids), pa.int64()),
+                                              pa.array([x.tobytes() for x in ids], pa.binary())],
+                                             ["doc_id", "size", "length", "ids"])
+
+    path = scratch_path(spark, "token-ids")
+    rows.mapInArrow(encode, f"doc_id {key_type}, size long, length long, ids binary") \
+        .write.option("compression", "zstd").parquet(path)
+    encoded = spark.read.parquet(path)
+    documents, tokens, total = encoded.agg(F.count(F.lit(1)), F.sum("length"), F.sum("size")).first()
+    weights = TokenWeights.of(document_frequency(encoded, vocabulary, kind), documents, tokens or 0)
+    groups = learn_groups(encoded, weights, kind, documents, total or 0, shard_bytes)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = groups.of(sketch(arrays_of(batch["ids"], kind), weights), batch["deal"].to_numpy())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(found, pa.int32())],
+                                             ["doc_id", "ids", "shard"])
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = chunk_ids(tokenizer_file).encode
         keys, ids = [], []
-        kind = pa.null()
         for batch in batches:
-            kind = batch.schema.field("doc_id").type
-            keys += batch["doc_id"].to_pylist()
-            ids += [np.frombuffer(x + end, "<u4") for x in encode(batch["text"].to_pylist())]
+            keys.append(batch["doc_id"])
+            ids += arrays_of(batch["ids"], kind)
+        if not ids:
+            return
         base = TaskContext.get().partitionId() << 32
         pieces = []
-        for piece in fill_windows(ids, window) if ids else ():
+        whole = pa.concat_arrays(keys)
+        for piece in fill_windows(ids, window, weights):
             pieces.append(piece)
             if len(pieces) == 4096:
-                yield rows_of(pieces, pa.array(keys, kind), ids, base)
+                yield rows_of(pieces, whole, ids, base)
                 pieces = []
         if pieces:
-            yield rows_of(pieces, pa.array(keys, kind), ids, base)
+            yield rows_of(pieces, whole, ids, base)
 
     def rows_of(pieces: list, keys: pa.Array, ids: list[np.ndarray], base: int) -> pa.RecordBatch:
         doc, start, length, sequence, offset = np.array(pieces, np.int64).reshape(-1, 5).T
         return pa.RecordBatch.from_arrays([
             keys.take(pa.array(doc)), pa.array(start), pa.array(length),
             pa.array([len(ids[d]) for d in doc], pa.int64()), pa.array(sequence + base), pa.array(offset),
-            pa.array([ids[d][s:s + n].tobytes() for d, s, n in zip(doc, start, length, strict=True)], pa.binary()),
+            pa.array([ids[d][s:s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length, strict=True)], pa.binary()),
         ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    dealt = rows.repartition(shards, F.xxhash64("doc_id")).sortWithinPartitions("doc_id", "text")
-    return dealt.mapInArrow(shard, schema)
+    dealt = encoded.select("doc_id", "ids", F.xxhash64("doc_id").alias("deal")) \
+        .mapInArrow(deal, f"doc_id {key_type}, ids binary, shard int")
+    return dealt.repartitionById(groups.count, F.col("shard")).select("doc_id", "ids") \
+        .sortWithinPartitions("doc_id", "ids").mapInArrow(shard, PIECES.format(key=key_type))
 
 
 def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:

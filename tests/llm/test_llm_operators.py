@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleaner.llm import language, mixing, near_copies, nearest, packing, sharding, top_scores, url_filter
+from gleaner.llm.content_groups import TokenWeights
 from gleaner.llm.id_files import read_token_ids, write_token_ids
 from gleaner.llm.range_coder import decode_blocks, encode_blocks
 from gleaner.llm.token_counts import count_tokens
@@ -113,9 +114,14 @@ def test_packing_holds_every_id_once(docs, empty):
     assert packing.pack(empty, BYTES).count() == 0
 
 
+def weights_of(docs):
+    frequency = np.bincount(np.concatenate([np.unique(d) for d in docs]))
+    return TokenWeights.of(frequency, len(docs), sum(map(len, docs)))
+
+
 def test_a_window_is_filled_with_related_documents():
     topics = [np.arange(k * 100, k * 100 + 20) for k in (0, 1, 0, 1, 0, 1)]
-    order = [piece[0] for piece in packing.fill_windows(topics, 60)]
+    order = [piece[0] for piece in packing.fill_windows(topics, 60, weights_of(topics))]
     assert order == [0, 2, 4, 1, 3, 5]
 
 
@@ -123,7 +129,23 @@ def test_tokens_of_one_document_do_not_hide_its_neighbours():
     own = [np.arange(1000 * k, 1000 * k + 40) for k in range(1, 5)]
     shared = [np.arange(k * 100, k * 100 + 10) for k in (0, 1, 1, 0)]
     docs = [np.concatenate(pair) for pair in zip(own, shared, strict=True)]
-    assert [piece[0] for piece in packing.fill_windows(docs, 100)] == [0, 3, 1, 2]
+    assert [piece[0] for piece in packing.fill_windows(docs, 100, weights_of(docs))] == [0, 3, 1, 2]
+
+
+def test_related_documents_meet_in_a_table_of_many_shards(spark):
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40 * 30)]
+    rows = [(i, " ".join(rnd.choices(words[i % 40 * 30:][:30], k=60))) for i in range(1200)]
+    rows += [(2000 + i, "one text many times " * 20) for i in range(400)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), BYTES, shard_bytes=30_000).collect()
+    held, shards = Counter(), {}
+    for p in pieces:
+        if p["start"] == 0:
+            held[p["sequence_id"] >> 32] += len(dict(rows)[p["doc_id"]])
+            shards.setdefault(p["doc_id"] % 40 if p["doc_id"] < 2000 else "copies", Counter())[p["sequence_id"] >> 32] += 1
+    assert sum(held.values()) == sum(len(t) for _, t in rows) and len(held) > 15 and max(held.values()) < 90_000
+    assert np.mean([max(s.values()) / 30 for topic, s in shards.items() if topic != "copies"]) > 0.9
+    assert len(shards["copies"]) > 1
 
 
 def test_shards_are_even_and_keep_copies_together(spark, docs, empty):
