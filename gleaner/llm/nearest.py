@@ -5,7 +5,8 @@ projection into slots; the slots name a bucket. A true neighbour's projection
 differs from the query's by a normal deviate whose spread is its distance, so
 the chance to find it in any nearby bucket is known. A query visits buckets
 from the likeliest on until the chance reaches the recall asked for, all
-tables together, and ranks what it finds by exact distance.
+tables together, and ranks what it finds by exact distance. Queries whose
+neighbours lie farther away than that are searched again.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import pin, ship_package
 from ..sources.tables import read_table
+from .top_scores import QUERIES, search_all
 from .vectors import pack_blocks, query_blocks, rank_pairs, search_tiles, usable
 
 _normal = np.vectorize(lambda x: (1 + erf(x / 2 ** 0.5)) / 2, otypes=[float])
@@ -89,16 +91,19 @@ def distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return -np.sqrt(out)
 
 
-def neighbour_distance(rows: DataFrame, k: int, sample: int = 2000) -> float:
-    """The usual distance to the k-th neighbour within ``sample`` rows fixed by a hash; an upper bound for the table."""
-    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").collect()
+def sample_vectors(rows: DataFrame, most: int) -> np.ndarray:
+    """At most ``most`` vectors fixed by a hash, those of the commonest length."""
     widths: dict[int, list] = {}
-    for row in chosen:
+    for row in rows.orderBy(F.xxhash64("id"), "id").limit(most).select("vector").collect():
         widths.setdefault(len(row[0]), []).append(row[0])
-    vectors = np.array(max(widths.values(), key=len, default=[[0.0]]), float)
-    far = -np.sort(-distances(vectors[:100], vectors), axis=1)
-    found = float(np.median(-far[:, min(k, far.shape[1] - 1)]))
-    return found or float(np.abs(vectors).max()) or 1.0
+    return np.array(max(widths.values(), key=len, default=[[0.0]]), float)
+
+
+def neighbour_distance(queries: np.ndarray, sample: np.ndarray, k: int, share: float = 0.5) -> float:
+    """The distance within which ``share`` of the queries have k neighbours in the sample; an upper bound for the table."""
+    far = np.sort(-distances(queries, sample), axis=1)
+    found = float(np.quantile(far[:, min(k, far.shape[1] - 1)], share))
+    return found or float(np.abs(sample).max()) or 1.0
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id",
@@ -114,15 +119,45 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id
     The fewer vectors lie near a query compared with all others, the fewer
     buckets it visits. Uniformly random vectors have no near ones, and most
     of the table is then searched.
+
+    The first search reaches as far as the usual neighbour. Queries that have
+    fewer than ``k`` results within that reach are searched again, with a wider
+    reach while they are many, and at last against all vectors.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), queries.alias("asks")) \
         .where(usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
-    hashing = Hashing(neighbour_distance(rows, k), recall=recall)
-    asked = query_blocks(pack_blocks(rows.where("asks"), hashing.probes))
-    tiles = pack_blocks(rows, hashing.home).join(asked, "bucket")
-    found = search_tiles(tiles, distances, k).distinct()
-    return rank_pairs(found, k).select("query_id", "rank", "vec_id", (-F.col("score")).alias("score"))
+    sample = sample_vectors(rows, 2000)
+
+    def within(reach: float, asked: DataFrame) -> DataFrame:
+        hashing = Hashing(reach, recall=recall)
+        blocks = query_blocks(pack_blocks(asked, hashing.probes))
+        return search_tiles(pack_blocks(rows, hashing.home).join(blocks, "bucket"), distances, k)
+
+    asked, before = rows.where("asks"), float("inf")
+    reach = neighbour_distance(sample[:100], sample, k)
+    found = pin(rank_pairs(within(reach, asked).distinct(), k))
+    while True:
+        done = found.where((F.col("rank") == k) & (F.col("score") >= -reach)).select(F.col("query_id").alias("done"))
+        asked = pin(asked.join(done, F.col("id") == F.col("done"), "left_anti"))
+        left = asked.count()
+        if not left:
+            break
+        widen = QUERIES < left < before / 2
+        if widen:
+            open_queries = sample_vectors(asked, 100)
+            widen = open_queries.shape[1] == sample.shape[1]
+        if widen:
+            reach, before = max(reach, neighbour_distance(open_queries, sample, k, 0.9)), left
+            more = within(reach, asked)
+        else:
+            more = search_all(rows, rows.count(), asked, left, distances, k)
+        both = found.drop("rank").unionByName(more.select("query_id", "vec_id", "score")).distinct()
+        found = rank_pairs(both, k)
+        if not widen:
+            break
+        found = pin(found)
+    return found.select("query_id", "rank", "vec_id", (-F.col("score")).alias("score"))
 
 
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:

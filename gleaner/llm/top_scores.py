@@ -28,6 +28,27 @@ def quantised_products(scale: float) -> Callable[[np.ndarray, np.ndarray], np.nd
     return measure
 
 
+def search_all(rows: DataFrame, count: int, asked: DataFrame, asking: int,
+               measure: Callable[[np.ndarray, np.ndarray], np.ndarray], k: int) -> DataFrame:
+    """The ``k`` best of all ``count`` rows for each of the ``asking`` queries, ranked."""
+    shards = 1 + count // SHARD
+
+    def own_shard(matrix: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+        yield str(task_number() % shards), np.arange(len(matrix))
+
+    def every_shard(matrix: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+        for shard in range(shards):
+            yield str(shard), np.arange(len(matrix))
+
+    blocks = query_blocks(pack_blocks(asked.repartition(1 + asking // QUERIES, "id"), every_shard))
+    tiles = pack_blocks(rows, own_shard).join(blocks, "bucket")
+    lists = search_tiles(tiles, measure, k).withColumn("list", F.spark_partition_id())
+    while shards > FAN:
+        shards = -(-shards // FAN)
+        lists = rank_pairs(lists.withColumn("list", F.col("list") % shards), k, "list").drop("rank")
+    return rank_pairs(lists.drop("list"), k)
+
+
 def top_scores(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
                scale: float = 256) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest inner products for every row where ``queries`` holds.
@@ -42,22 +63,8 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), queries.alias("asks")) \
         .where(usable(F.col("vector")))
     count, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    shards = 1 + count // SHARD
-
-    def own_shard(matrix: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-        yield str(task_number() % shards), np.arange(len(matrix))
-
-    def every_shard(matrix: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-        for shard in range(shards):
-            yield str(shard), np.arange(len(matrix))
-
-    asked = query_blocks(pack_blocks(rows.where("asks").repartition(1 + asking // QUERIES, "id"), every_shard))
-    tiles = pack_blocks(rows, own_shard).join(asked, "bucket")
-    lists = search_tiles(tiles, quantised_products(scale), k).withColumn("list", F.spark_partition_id())
-    while shards > FAN:
-        shards = -(-shards // FAN)
-        lists = rank_pairs(lists.withColumn("list", F.col("list") % shards), k, "list").drop("rank")
-    return rank_pairs(lists.drop("list"), k).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+    found = search_all(rows, count, rows.where("asks"), asking, quantised_products(scale), k)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 
 def embedding_top_scores(spark: SparkSession, base: str) -> DataFrame:

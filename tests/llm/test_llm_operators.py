@@ -289,6 +289,21 @@ def test_nearest_recall(vectors):
     assert nearest.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("many", [2048, 20])
+def test_nearest_of_scattered_vectors_beside_tight_clusters(spark, monkeypatch, many):
+    monkeypatch.setattr(nearest, "QUERIES", many)
+    draw = np.random.default_rng(6)
+    rows = [(i, (np.eye(16)[i % 3] + draw.normal(size=16) * 1e-4).tolist()) for i in range(700)]
+    rows += [(i, (draw.normal(size=16) * 3).tolist()) for i in range(700, 1000)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = exact(frame, 10, 5, lambda v, w: -float(np.sqrt(((v - w) ** 2).sum())), False)
+    got = {}
+    for r in sorted(nearest.nearest(frame, F.col("vec_id") % 5 == 0).collect()):
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert all(len(got[q]) == 10 for q in want)
+    assert np.mean([len({i for _, i in want[q]} & set(got[q])) / 10 for q in want if q >= 700]) >= 0.9
+
+
 def test_language_held_out_accuracy(spark, small):
     got = language.document_languages(spark, small).join(
         spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out")
