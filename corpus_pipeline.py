@@ -21,8 +21,13 @@ from gleaner.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    If no document has a label, no language is learned and all texts with a letter are kept.
+    """
     model = fit_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs.withColumn("__body", F.col("text")), model, "__body", "__found", "__sure") \
         .where(F.col("__found") != UNDETERMINED).select(*docs.columns)
 

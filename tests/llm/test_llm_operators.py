@@ -337,3 +337,11 @@ def test_pipeline(spark, tiny):
         out = stage(spark, docs, tiny)
         assert out.columns == docs.columns and 0 < out.count(), name
     assert corpus_pipeline.run(spark, tiny).select("sequence_id").distinct().count() > 10
+
+
+def test_unlabelled_documents_with_letters_are_kept(spark, docs):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.with_language(spark, docs, "")
+    assert docs.where("lang IS NOT NULL").count() == 0 and kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == set(texts_of(docs)) - {0, 1, 2, 8}
