@@ -33,11 +33,15 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id of every group of near copies, and one row for each id."""
-    kept = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    once = Window.partitionBy("doc_id").orderBy("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").withColumn("__copy", F.row_number().over(once)) \
-        .where("__copy = 1").select(*docs.columns)
+    """Keep the document of smallest id of every group of near copies, and one row for each id.
+
+    Of rows that share an id, the one of smallest text stays. Rows without an id all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    kept = near_copies(named).where("doc_id = component_id").select("doc_id").distinct()
+    once = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.xxhash64(*docs.columns))
+    return named.join(kept, "doc_id", "left_semi").withColumn("__copy", F.row_number().over(once)) \
+        .where("__copy = 1").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -345,3 +345,11 @@ def test_unlabelled_documents_with_letters_are_kept(spark, docs):
     kept = corpus_pipeline.with_language(spark, docs, "")
     assert docs.where("lang IS NOT NULL").count() == 0 and kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == set(texts_of(docs)) - {0, 1, 2, 8}
+
+
+def test_rows_without_an_id_stay_and_the_smallest_text_of_an_id(spark):
+    import corpus_pipeline
+
+    rows = [(None, "no id"), (None, "no id either"), (1, "second text"), (1, "first text"), (2, "another one")]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["text"] for r in kept.collect()) == ["another one", "first text", "no id", "no id either"]
