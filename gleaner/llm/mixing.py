@@ -174,7 +174,11 @@ def mixed_documents(docs: DataFrame, shards: int = 8, key: str = "doc_id", text:
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
-    """How many words of every document the mix takes, with its source's size and target."""
+    """How many words of every document the mix takes, with its source's size and target.
+
+    ``shards`` and ``places`` hold the output shard of each draw and its random place there.
+    """
     docs = read_table(spark, base, "documents").select("doc_id", "text", "source")
     return mix(docs).select("doc_id", "size", "source_size", "target", F.aggregate(
-        "draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"]).alias("taken"))
+        "draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"]).alias("taken"),
+        F.col("draws.shard").alias("shards"), F.col("draws.place").alias("places"))

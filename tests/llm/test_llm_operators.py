@@ -245,6 +245,12 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_document_mix_shows_where_each_draw_goes(spark, tiny):
+    rows = mixing.document_mix(spark, tiny).collect()
+    assert all(len(r["shards"]) == len(r["places"]) and bool(r["shards"]) == (r["taken"] > 0) for r in rows)
+    assert {shard for r in rows for shard in r["shards"]} == set(range(8))
+
+
 def test_hypergeometric_draws(spark):
     draw = mixing.draw_hypergeometric(F.lit(30), F.lit(70), F.lit(40), mixing.uniform(3, F.col("id")))
     mean, variance = spark.range(4000).select(draw.alias("k")).agg(F.avg("k"), F.variance("k")).first()
