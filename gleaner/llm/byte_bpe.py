@@ -12,16 +12,29 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_table
-from .token_ids import ChunkIds
 
+#: Chunks that a worker remembers, and the bytes of the longest one worth it.
+REMEMBERED = 800_000
+LONGEST_REMEMBERED = 64
+#: Bytes of text encoded at once, unless a single text is longer.
+AT_ONCE = 1 << 22
+#: Words encoded in one string.
+JOINED = 128
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
+#: The UTF-8 bytes of white space outside ASCII, as numbers.
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+                                                        0x202F, 0x205F, 0x3000)]
 
 def byte_characters() -> list[str]:
     """The character of each byte: the visible Latin-1 ones stand for themselves, the rest follow from U+0100 on."""
@@ -30,8 +43,12 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
-class RankEncoder(ChunkIds):
-    """Maps chunks of text to ids by the ranks of ``rank_file``, and ids back to bytes."""
+class RankEncoder:
+    """Token ids of texts by the ranks of ``rank_file``, and the bytes of each id.
+
+    No token reaches over the start of a run of white space, so texts are cut
+    there into chunks, and each distinct chunk is encoded once.
+    """
 
     def __init__(self, rank_file: str):
         from tokenizers import Tokenizer, models, pre_tokenizers
@@ -47,23 +64,85 @@ class RankEncoder(ChunkIds):
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         read = {ord(c): b for b, c in written.items()}
         self.bytes_of = {i: t.translate(read).encode("latin-1") for t, i in self.tokenizer.get_vocab().items()}
-        self.lengths = np.zeros(max(self.bytes_of) + 1, np.int64)
+        self.lengths = np.zeros(max(self.bytes_of) + 1, np.int32)
         self.lengths[list(self.bytes_of)] = [len(b) for b in self.bytes_of.values()]
-        self.opens = np.array([self.bytes_of.get(i, b"")[:1] == b" " for i in range(len(self.lengths))])
-        self.special = []
-
-    def ends(self, text: str, ids: np.ndarray) -> np.ndarray:
-        """How many characters of ``text`` have begun by the end of each id."""
-        ends = np.cumsum(self.lengths[ids])
-        if text.isascii():
-            return ends
-        begins = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
-        return np.cumsum(begins)[ends - 1]
+        self.spaced = np.array([self.bytes_of.get(i, b"")[:1] == b" " for i in range(len(self.lengths))])
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode_new(self, chunks: list[bytes]) -> None:
+        """Encode chunks and remember their ids as little-endian 32-bit integers.
+
+        Words that follow one space share a call, as an id that opens with a
+        space starts each. A mark after a word is a piece of its own.
+        """
+        words, marked, others = set(), [], []
+        for chunk in chunks:
+            word = chunk.decode()[1:]
+            if chunk[:1] != b" " or word.split() != [word]:
+                others.append(chunk)
+            elif word[-1] in MARKS and word[:-1].isalpha():
+                marked.append(chunk)
+                if chunk[:-1] not in self.known:
+                    words.add(chunk[:-1])
+            else:
+                words.add(chunk)
+        words = list(words)
+        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        found = self.tokenizer.encode_batch_fast([b"".join(g).decode() for g in groups], add_special_tokens=False)
+        for group, joined in zip(groups, found, strict=True):
+            ids = np.array(joined.ids, "<u4")
+            cuts = [*(np.flatnonzero(self.spaced[ids]) * 4).tolist(), len(ids) * 4]
+            data = ids.tobytes()
+            self.known.update(zip(group, [data[a:b] for a, b in pairwise(cuts)], strict=True))
+        others += [m.encode() for m in MARKS if m.encode() not in self.known]
+        found = self.tokenizer.encode_batch_fast([c.decode() for c in others], add_special_tokens=False)
+        self.known.update((c, np.array(f.ids, "<u4").tobytes()) for c, f in zip(others, found, strict=True))
+        self.known.update((c, self.known[c[:-1]] + self.known[c[-1:]]) for c in marked)
+
+    def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the texts that begin at ``starts`` in the UTF-8 bytes ``data``, where each has its first id, and ``ends``."""
+        begins = chunk_starts(data)
+        begins[starts[starts < len(data)]] = True
+        cuts = np.flatnonzero(begins).astype(np.int32)
+        chunks = pa.Array.from_buffers(pa.binary(), len(cuts), [
+            None, pa.py_buffer(np.append(cuts, np.int32(len(data)))), pa.py_buffer(data)]).dictionary_encode()
+        distinct = chunks.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [c for c in distinct if c not in self.known]
+        if new:
+            self._encode_new(new)
+        coded = [self.known[c] for c in distinct]
+        for long_chunk in (c for c in new if len(c) > LONGEST_REMEMBERED):
+            del self.known[long_chunk]
+        table = np.frombuffer(b"".join(coded), "<u4").astype(np.int32)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        which = chunks.indices.to_numpy()
+        counts = sizes[which]
+        before = np.append(0, np.cumsum(counts))
+        place = np.repeat((np.cumsum(sizes) - sizes)[which] - before[:-1], counts) + np.arange(before[-1])
+        ids = table[place]
+        firsts = before[np.searchsorted(cuts, starts)]
+        begun = np.append(np.int32(0), np.cumsum((data & 0xC0) != 0x80, dtype=np.int32))
+        ends = begun[np.cumsum(self.lengths[ids], dtype=np.int64)]
+        return ids, firsts, ends - np.repeat(begun[starts], np.diff(np.append(firsts, len(ids)))).astype(np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is ASCII white space after anything but white space of any kind."""
+    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    begins = np.zeros(len(data), bool)
+    begins[1:] = space[1:] & ~space[:-1]
+    wide = np.flatnonzero(begins[1:] & (data[:-1] >= 0x80)) + 1
+    last = data[wide - 1].astype(np.int32) | data[wide - 2].astype(np.int32) << 8
+    longer = last | data[wide - 3].astype(np.int32) << 16
+    begins[wide[np.isin(last, WIDE_SPACES) | np.isin(longer, WIDE_SPACES)]] = False
+    return begins
+
+
 @lru_cache(maxsize=2)
 def rank_encoder(rank_file: str) -> RankEncoder:
     """This worker's encoder for a file of byte ranks."""
@@ -82,13 +161,18 @@ def encoded(text: Column, rank_file: str) -> Column:
     @F.arrow_udf("struct<ids:array<int>,ends:array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = rank_encoder(rank_file)
-        strings = [t or "" for t in texts.to_pylist()]
-        ids = [np.frombuffer(found, "<u4").astype(np.int32) for found in encoder.encode(strings)]
-        ends = [encoder.ends(t, i).astype(np.int32) for t, i in zip(strings, ids, strict=True)]
-        bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-        none = [np.empty(0, np.int32)]
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(bounds, np.concatenate(none + parts)) for parts in (ids, ends)], ["ids", "ends"])
+        texts = texts.fill_null("")
+        sizes = pc.binary_length(texts).to_numpy()
+        batch = np.cumsum(sizes, dtype=np.int64) // AT_ONCE
+        rows = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(texts)]
+        parts, bounds = [], [0]
+        for a, b in pairwise(rows):
+            data = np.frombuffer(b"".join(texts[a:b].cast(pa.binary()).to_pylist()), np.uint8)
+            ids, firsts, ends = encoder.encode(data, np.cumsum(sizes[a:b]) - sizes[a:b])
+            bounds += (bounds[-1] + np.append(firsts[1:], len(ids))).tolist() if b > a else []
+            parts.append((ids, ends))
+        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.concatenate(found)) for found in zip(*parts, strict=True)]
+        return pa.StructArray.from_arrays(lists, ["ids", "ends"])
 
     return encode(text)
 

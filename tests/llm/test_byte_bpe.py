@@ -6,6 +6,7 @@ import os
 import random
 from base64 import b64decode
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -27,14 +28,16 @@ def library():
 
 def made_up(count):
     pick = random.Random(count)
-    letters = ["ab", "é ", "=- ", " \n", "漢字の", "эта ", "'s t", "01 x", "😀 "]
+    letters = ["ab", "é ", "=- ", " \n", "漢字の", "эта ", "'s t", "01 x", "😀 ", "\u3000\n", "é\u2003 ", "word, word. "]
     return ["".join(pick.choice(pick.choice(letters) + "e ") for _ in range(pick.randint(1, 80))) for _ in range(count)]
 
 
 def test_ids_equal_the_library(library):
     texts = ODD + made_up(3000)
-    ids = rank_encoder(RANKS).encode(texts)
-    assert [list(memoryview(i).cast("I")) for i in ids] == [library.encode_ordinary(t) for t in texts]
+    raw = [t.encode() for t in texts]
+    starts = np.cumsum([0, *map(len, raw)])[:-1]
+    ids, firsts, _ = rank_encoder(RANKS).encode(np.frombuffer(b"".join(raw), np.uint8), starts)
+    assert [i.tolist() for i in np.split(ids, firsts[1:])] == [library.encode_ordinary(t) for t in texts]
 
 
 def test_round_trip_places_and_odd_rows(spark, library):
