@@ -16,7 +16,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +23,10 @@ from ..session import ship_package
 from ..sources.tables import read_table
 
 #: Chunks that a worker remembers, and the bytes of the longest one worth it.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 #: Bytes of text encoded at once, unless a single text is longer.
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 21
 #: Words encoded in one string.
 JOINED = 128
 #: Marks that often follow a word.
@@ -43,8 +42,22 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
+def vocabulary(rank_file: str) -> dict[str, int]:
+    """The id of each token, written in byte characters."""
+    written = dict(enumerate(byte_characters()))
+    with open(rank_file, "rb") as lines:
+        return {b64decode(token).decode("latin-1").translate(written): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: str) -> dict[int, bytes]:
+    """The bytes of each id, read back from its byte characters."""
+    read = {ord(c): b for b, c in enumerate(byte_characters())}
+    return {i: token.translate(read).encode("latin-1") for token, i in vocabulary(rank_file).items()}
+
+
 class RankEncoder:
-    """Token ids of texts by the ranks of ``rank_file``, and the bytes of each id.
+    """Token ids of texts by the ranks of ``rank_file``.
 
     No token reaches over the start of a run of white space, so texts are cut
     there into chunks, and each distinct chunk is encoded once.
@@ -54,19 +67,13 @@ class RankEncoder:
         from tokenizers import Tokenizer, models, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        with open(rank_file, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        written = dict(enumerate(byte_characters()))
-        text = {token: token.decode("latin-1").translate(written) for token in ranks}
-        merges = [(text[token[:i]], text[token[i:]]) for token in sorted(ranks, key=ranks.get)
-                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.tokenizer = Tokenizer(models.BPE({text[t]: r for t, r in ranks.items()}, merges, ignore_merges=True))
+        ranks, tokens = vocabulary(rank_file), token_bytes(rank_file)
+        merges = [(t[:i], t[i:]) for t in sorted(ranks, key=ranks.get)
+                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        self.tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        read = {ord(c): b for b, c in written.items()}
-        self.bytes_of = {i: t.translate(read).encode("latin-1") for t, i in self.tokenizer.get_vocab().items()}
-        self.lengths = np.zeros(max(self.bytes_of) + 1, np.int32)
-        self.lengths[list(self.bytes_of)] = [len(b) for b in self.bytes_of.values()]
-        self.spaced = np.array([self.bytes_of.get(i, b"")[:1] == b" " for i in range(len(self.lengths))])
+        self.lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int32)
+        self.spaced = np.array([tokens.get(i, b"")[:1] == b" " for i in range(len(self.lengths))])
         self.known: dict[bytes, bytes] = {}
 
     def _encode_new(self, chunks: list[bytes]) -> None:
@@ -127,9 +134,6 @@ class RankEncoder:
         ends = begun[np.cumsum(self.lengths[ids], dtype=np.int64)]
         return ids, firsts, ends - np.repeat(begun[starts], np.diff(np.append(firsts, len(ids)))).astype(np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 def chunk_starts(data: np.ndarray) -> np.ndarray:
     """Whether each byte is ASCII white space after anything but white space of any kind."""
@@ -161,14 +165,14 @@ def encoded(text: Column, rank_file: str) -> Column:
     @F.arrow_udf("struct<ids:array<int>,ends:array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = rank_encoder(rank_file)
-        texts = texts.fill_null("")
-        sizes = pc.binary_length(texts).to_numpy()
-        batch = np.cumsum(sizes, dtype=np.int64) // AT_ONCE
-        rows = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(texts)]
+        texts = texts.fill_null("").cast(pa.large_binary())
+        _, places, data = texts.buffers()
+        places = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)
+        groups = [0, *(np.flatnonzero(np.diff(places[:-1] // AT_ONCE)) + 1).tolist(), len(texts)]
         parts, bounds = [], [0]
-        for a, b in pairwise(rows):
-            data = np.frombuffer(b"".join(texts[a:b].cast(pa.binary()).to_pylist()), np.uint8)
-            ids, firsts, ends = encoder.encode(data, np.cumsum(sizes[a:b]) - sizes[a:b])
+        for a, b in pairwise(groups):
+            ids, firsts, ends = encoder.encode(data[places[a]:places[b]], places[a:b] - places[a])
             bounds += (bounds[-1] + np.append(firsts[1:], len(ids))).tolist() if b > a else []
             parts.append((ids, ends))
         lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.concatenate(found)) for found in zip(*parts, strict=True)]
@@ -187,8 +191,8 @@ def decoded(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        encoder = rank_encoder(rank_file)
-        return pa.array([None if found.values is None else encoder.decode(found.values.to_pylist()) for found in lists],
+        read = token_bytes(rank_file).__getitem__
+        return pa.array([None if ids.values is None else b"".join(map(read, ids.values.to_pylist())) for ids in lists],
                         pa.binary())
 
     return decode(ids)
