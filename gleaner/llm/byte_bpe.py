@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -153,32 +154,33 @@ def rank_encoder(rank_file: str) -> RankEncoder:
     return RankEncoder(rank_file)
 
 
-def encoded(text: Column, rank_file: str) -> Column:
-    """A struct of ``ids``, the token ids of each whole text, and ``ends``.
+def encode_texts(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """``docs`` with the columns ``ids`` and ``ends`` in place of ``text`` and of any others of these names.
 
-    ``ends`` holds for each token how many of the text's characters have begun
-    by its end; a token that ends inside a character counts it. A null or
-    empty text has no tokens.
+    ``ids`` holds the token ids of each whole text. ``ends`` holds for each
+    token how many of the text's characters have begun by its end; a token
+    that ends inside a character counts it. A null or empty text has no
+    tokens. Rows are passed on in small batches, as ids take more room than text.
     """
-    ship_package()
+    ship_package(docs.sparkSession)
+    kept = [c for c in docs.columns if c not in (text, "ids", "ends")]
 
-    @F.arrow_udf("struct<ids:array<int>,ends:array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(rank_file)
-        texts = texts.fill_null("").cast(pa.large_binary())
-        _, places, data = texts.buffers()
-        places = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(data or b"", np.uint8)
-        groups = [0, *(np.flatnonzero(np.diff(places[:-1] // AT_ONCE)) + 1).tolist(), len(texts)]
-        parts, bounds = [], [0]
-        for a, b in pairwise(groups):
-            ids, firsts, ends = encoder.encode(data[places[a]:places[b]], places[a:b] - places[a])
-            bounds += (bounds[-1] + np.append(firsts[1:], len(ids))).tolist() if b > a else []
-            parts.append((ids, ends))
-        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.concatenate(found)) for found in zip(*parts, strict=True)]
-        return pa.StructArray.from_arrays(lists, ["ids", "ends"])
-
-    return encode(text)
+        for batch in batches:
+            texts = batch.column(text).fill_null("").cast(pa.large_binary())
+            _, places, data = texts.buffers()
+            places = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+            data = np.frombuffer(data or b"", np.uint8)
+            groups = [0, *(np.flatnonzero(np.diff(places[:-1] // AT_ONCE)) + 1).tolist(), len(texts)]
+            for a, b in pairwise(groups):
+                ids, firsts, ends = encoder.encode(data[places[a]:places[b]], places[a:b] - places[a])
+                bounds = pa.array(np.append(firsts, len(ids)), pa.int32())
+                lists = [pa.ListArray.from_arrays(bounds, found) for found in (ids, ends)]
+                yield pa.record_batch([*[batch.column(c).slice(a, b - a) for c in kept], *lists], [*kept, "ids", "ends"])
+
+    schema = docs.select(*kept, *[F.lit(None).cast("array<int>").alias(c) for c in ("ids", "ends")]).schema
+    return docs.select(*kept, text).mapInArrow(encode, schema)
 
 
 def decoded(ids: Column, rank_file: str) -> Column:
@@ -201,8 +203,7 @@ def decoded(ids: Column, rank_file: str) -> Column:
 def document_round_trips(spark: SparkSession, base: str, rank_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they decode to."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    docs = read_table(spark, base, "documents").select("doc_id", encoded(F.col("text"), rank_file).alias("found"))
-    tokens = docs.select("doc_id", F.col("found.ids").alias("ids"))
+    tokens = encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), rank_file)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from gleaner.llm.byte_bpe import decoded, encoded, rank_encoder
+from gleaner.llm.byte_bpe import decoded, encode_texts, rank_encoder
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,16 +43,17 @@ def test_ids_equal_the_library(library):
 def test_round_trip_places_and_odd_rows(spark, library):
     texts = ODD + [None, "É漢字 😀"] + made_up(50)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "id long, text string, ids string, found long")
-    rows = docs.select("text", encoded(F.col("text"), RANKS).alias("new")).select("text", "new.*")
+    rows = encode_texts(docs.withColumn("whole", F.col("text")), RANKS)
+    assert rows.columns == ["id", "found", "whole", "ids", "ends"]
     halves = [F.slice("ids", 1, F.floor(F.size("ids") / 2).cast("int")),
               F.slice("ids", F.floor(F.size("ids") / 2).cast("int") + 1, F.size("ids"))]
     for text, ids, ends, whole, first, second in rows.select(
-            "text", "ids", "ends", *[decoded(c, RANKS) for c in (F.col("ids"), *halves)]).collect():
+            "whole", "ids", "ends", *[decoded(c, RANKS) for c in (F.col("ids"), *halves)]).collect():
         text = text or ""
         assert ids == library.encode_ordinary(text)
         assert whole == text.encode() and first + second == text.encode()
         begun = [len(library.decode_bytes(ids[:i + 1]).decode(errors="ignore")) for i in range(len(ids))]
         assert all(e in (b, b + 1) for e, b in zip(ends, begun, strict=True)) and (not ends or ends[-1] == len(text))
-    assert docs.limit(0).select(encoded(F.col("text"), RANKS)).count() == 0
+    assert encode_texts(docs.limit(0), RANKS).count() == 0
     nothing = spark.createDataFrame([(None,), ([],)], "ids array<int>").select(decoded(F.col("ids"), RANKS))
     assert [r[0] for r in nothing.collect()] == [None, b""]
