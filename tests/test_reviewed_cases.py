@@ -23,8 +23,8 @@ def twins(spark, out_dir):
     """Two articles whose raw urls decode to the same text, and one that names nobody."""
     at = dt.datetime(2024, 7, 1)
     body = "Partner Ana Maria Lucia Fernanda Vidal advised. They deployed 5G. The team met."
-    rows = [("A", "2024-07-01", "Deal Brief", "https://x.test/a%20b", body, ["Ana Vidal"], ["/p/ana"], ["Tax"], at),
-            ("B", "2024-07-03", "Deal Brief", "https://x.test/a b", body, ["Ana Vidal"], ["/p/ana", None], None, at),
+    rows = [("A", "2024-07-01", "Deal Brief", "https://x.test/a%20b", body, ["Ana Maria Lucia Fernanda Vidal"], ["/p/ana"], ["Tax"], at),
+            ("B", "2024-07-03", "Deal Brief", "https://x.test/a b", body, ["Ana Maria Lucia Fernanda Vidal"], ["/p/ana", None], None, at),
             ("C", None, None, "https://x.test/c", None, None, None, [], at)]
     spark.createDataFrame(rows, NEWS).write.parquet(f"{out_dir}/news_records.parquet")
     return out_dir
@@ -37,7 +37,7 @@ def test_an_article_counts_once_whatever_its_raw_url(spark, twins):
 
 def test_people_are_found_whole_and_once_per_article(spark, twins):
     names = [r["name"] for r in people_model.person_candidates_model(spark, twins).collect()]
-    assert names == ["Partner Ana Maria Lucia Fernanda Vidal"] * 2
+    assert names == ["Ana Maria Lucia Fernanda Vidal"] * 2
     people = people_model.article_people(spark, twins)
     assert people.groupBy("url", "person").count().where("count > 2").count() == 0
 
