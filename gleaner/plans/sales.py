@@ -28,7 +28,7 @@ from ..operators.ordering import number_rows, running_sum, top_k
 from ..session import pin, scratch_path
 from ..sources import commits
 from ..sources.batches import LISTING_COLUMNS, batch_date, stack_batches
-from ..sources.sinks import current_version, read_back, replace_partitioned, write_csv, write_partitioned, write_table
+from ..sources.sinks import read_back, replace_partitioned, write_csv, write_partitioned, write_table
 from ..sources.tables import read_table
 
 FACT_COLUMNS = (
@@ -144,12 +144,11 @@ def sales_fact_write(spark: SparkSession, base: str, out: str | None = None,
                      fill: bool = True) -> DataFrame:
     """Write the fact table as Parquet partitioned by year, month and Id; return it as written.
 
-    Writing again to the same ``out`` replaces the table: the new rows
-    become the current version and the previous version is no longer read.
+    Writing again to the same ``out`` replaces the table for every reader.
     """
     out = out or scratch_path(spark, "sales_fact")
     replace_partitioned(spark, fact_rows(listing_union(spark, base), fill), out, FACT_PARTITION_KEYS)
-    return read_fact(spark, current_version(spark, out), fill)
+    return read_fact(spark, out, fill)
 
 
 def sales_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
