@@ -425,7 +425,7 @@ def apply_news_batch(spark: SparkSession, batch: DataFrame, target: str, commit:
     changes = clean_articles(newer.withColumn("raw_url", F.col("url")), keep=("raw_url",)).select(
         "raw_url", *CLEAN_COLUMNS)
     mark = batch.agg(F.max("scraped_at").alias("mark"))
-    commits.write_commit(spark, target, commit, changes, mark)
+    commits.write_commit(spark, target, commit, changes, mark, keys=["raw_url"])
 
 
 def upsert_news(spark: SparkSession, news: DataFrame, target: str, until=None) -> None:

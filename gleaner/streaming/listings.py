@@ -36,7 +36,7 @@ def start_daily_revenue(rows: DataFrame, manifest: DataFrame, target: str, check
 
     def write(batch: DataFrame, batch_id: int) -> None:
         commits.write_commit(spark, target, int(batch_id) + 1, batch.select(*DAILY_SCHEMA.fieldNames()),
-                             spark.createDataFrame([(int(batch_id),)], "batch long"))
+                             None, keys=["Fecha", "Id"])
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -124,9 +124,8 @@ def test_compaction_keeps_the_current_rows(spark):
 
     target = tempfile.mkdtemp(prefix="run-")
     header = profiles.profile_header_upsert(spark, base("odd"), target)
-    log = commits.read_log(spark, target, profiles.FILES_SCHEMA)
-    commit = commits.compact(spark, target, ["id"], profiles.UPSERT_SCHEMA, log)
-    assert commits.base_commit(spark, target) == commit
+    commit = commits.compact(spark, target, ["id"], profiles.UPSERT_SCHEMA)
+    assert commits.folded_upto(spark, target)[0] == commit == 1
     after = commits.read_current(spark, target, ["id"], profiles.UPSERT_SCHEMA).select(*header.columns)
     assert after.exceptAll(header).count() == 0 and header.exceptAll(after).count() == 0
     again = profiles.profile_header_upsert(spark, base("odd"), target)
