@@ -12,7 +12,7 @@ under the shared checkpoint folder when none is given).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -314,6 +314,27 @@ def batch_schema_drift(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def seller_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many sellers of each first month still list in every later month, and what they earn.
+
+    Every cohort has a row for each month up to the latest one of the input.
+    Rows without a date or seller are left out. Rows are added up per seller
+    and month first, so a seller with many rows weighs no more than others.
+    """
+    rows = filled_union(spark, base).where("Fecha is not null and Id != ''")
+    months = rows.groupBy("Id", F.trunc("Fecha", "month").alias("month")).agg(
+        F.sum(F.col("facturacion").cast("decimal(38,10)")).alias("revenue"))
+    months = pin(months.withColumn("cohort", F.min("month").over(Window.partitionBy("Id"))))
+    active = months.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").cast("double").alias("revenue"))
+    latest = months.agg(F.max("month")).first()[0]
+    calendar = active.where("cohort = month").select("cohort", F.col("active").alias("size"), F.explode(
+        F.sequence("cohort", F.lit(latest).cast("date"), F.expr("interval 1 month"))).alias("month"))
+    count = F.coalesce("active", F.lit(0))
+    return calendar.join(active, ["cohort", "month"], "left").select(
+        "cohort", "month", "size", count.alias("active"), (count / F.col("size")).alias("retention"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
 def late_batches(spark: SparkSession, base: str) -> DataFrame:
     """Batch files that landed after a file of a later business date had landed.
 

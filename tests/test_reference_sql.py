@@ -20,6 +20,7 @@ JOBS = {
     "seller_ranking_topk": sales.seller_ranking_topk,
     "seller_concentration_by_day": sales.seller_concentration_by_day,
     "seller_monthly_revenue": sales.seller_monthly_revenue,
+    "seller_cohort_retention": sales.seller_cohort_retention,
     "title_units_by_month": sales.title_units_by_month,
     "listing_duplicate_rows": sales.listing_duplicate_rows,
     "late_batches": sales.late_batches,
