@@ -93,11 +93,24 @@ def config_projection(spark: SparkSession, base: str, table: str = "ledger_lines
     return select_columns(read_table(spark, base, table), names)
 
 
+def distinct_names(df: DataFrame) -> DataFrame:
+    """Number a column's second and later occurrences (``a``, ``a_2``), as a file holds each name once."""
+    names: list[str] = []
+    for c in df.columns:
+        new, n = c, 1
+        while new.lower() in map(str.lower, [*names, *(df.columns if n > 1 else [])]):
+            n += 1
+            new = f"{c}_{n}"
+        names.append(new)
+    return df.toDF(*names)
+
+
 def config_projection_all(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the projection of every valid configuration entry; report what was written.
 
     Returns one row per configuration row: its table, status and the
-    number of projected rows (null when the entry was skipped).
+    number of projected rows (null when the entry was skipped). A column
+    listed again is written under a numbered name.
     """
     out = out or scratch_path(spark, "config_projection")
     report = []
@@ -106,7 +119,7 @@ def config_projection_all(spark: SparkSession, base: str, out: str | None = None
         rows = None
         if row["status"] == "ok":
             target = f"{out}/{row['table_name']}"
-            select_columns(read_table(spark, base, row["table_name"]), row["column_name0"]) \
+            distinct_names(select_columns(read_table(spark, base, row["table_name"]), row["column_name0"])) \
                 .write.parquet(target)
             rows = spark.read.parquet(target).count()
         report.append((row["table_name"], row["status"], rows))
