@@ -8,8 +8,9 @@ of groups that share a shingle give candidate pairs of groups, those expand
 to their distinct texts, and exact set sizes decide.
 
 What is wanted is which documents hang together, not every pair. So each
-list first compares its texts with one member of its largest component, and
-only texts still apart after that meet all others of their lists.
+list first compares its texts with one member of its largest component.
+Groups with texts still apart after that are paired with all others of their
+lists, as far as sizes and the places of the shared shingle allow a link.
 """
 
 from __future__ import annotations
@@ -139,24 +140,30 @@ def sets_of(ids: DataFrame, rows: DataFrame, words: int) -> DataFrame:
 
 
 def group_lists(found: DataFrame) -> DataFrame:
-    """(group, list): the groups that share a prefix shingle with another one.
+    """(group, list, place): the groups that share a prefix shingle with another one.
 
-    Near copies share most of their prefixes, so many shingles name the very
-    same groups; one list stands for all of those.
+    ``place`` counts the shingles before it in the group's prefix. Near copies
+    share most of their prefixes, so many shingles name the very same groups.
+    The first of these in the common order, so in each prefix, stands for all.
     """
-    posts = found.where("size > 0").select(F.explode("prefix").alias("list"), "group")
+    posts = found.where("size > 0").select(F.posexplode("prefix").alias("place", "list"), "group")
     shared = posts.groupBy("list").agg(F.min("group").alias("one"), F.max("group").alias("other")) \
         .where("one != other").select("list")
-    members = pin(posts.join(shared, "list").select("list", "group").distinct())
+    members = pin(posts.join(shared, "list").groupBy("list", "group").agg(F.min("place").alias("place")))
     marks = [F.bit_xor(F.xxhash64("group", F.lit(k))) for k in range(2)]
     kept = members.groupBy("list").agg(F.struct(F.count(F.lit(1)), *marks).alias("groups")) \
         .groupBy("groups").agg(F.min("list").alias("list")).select("list")
-    return members.join(kept, "list", "left_semi").select("group", "list")
+    return members.join(kept, "list", "left_semi").select("group", "list", "place")
 
 
-def alike(one, other, percent: int):
-    """Whether sets of these sizes can be similar enough at all."""
-    return F.least(one, other) * 100 >= F.greatest(one, other) * percent
+def reachable(size: str, place: str, other_size: str, other_place: str, percent: int):
+    """Whether two sets can be similar enough if the shingle at these places is the first that they share.
+
+    Nothing before it is shared, so what follows bounds the intersection. A
+    similar pair passes in the list of its first shared shingle, if in no other.
+    """
+    most = F.least(F.col(size) - F.col(place), F.col(other_size) - F.col(other_place))
+    return most * (100 + percent) >= (F.col(size) + F.col(other_size)) * percent
 
 
 def plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -179,10 +186,29 @@ def confirmed(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Da
     return both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b")
 
 
+def group_pairs(marked: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts (id, other) still apart, from the pairs of groups that can be similar enough.
+
+    Groups are paired and filtered first, each pair once whatever the number
+    of lists that it shares; only what is left expands to texts.
+    """
+    groups = marked.join(pivots.select("list", "main"), "list").groupBy("list", "main", "group", "size", "place") \
+        .agg(F.min("part").alias("low"), F.max("part").alias("high")) \
+        .withColumn("apart", (F.col("low") != F.col("main")) | (F.col("high") != F.col("main")))
+    others = groups.select("list", *(F.col(c).alias(f"other_{c}") for c in ("group", "size", "place", "low", "high", "apart")))
+    pairs = groups.where("apart").join(others, "list").where(
+        reachable("size", "place", "other_size", "other_place", percent)
+        & F.expr("(low != high OR other_low != other_high OR low != other_low) AND (NOT other_apart OR group <= other_group)")) \
+        .select("group", "other_group").distinct()
+    texts = marked.select("group", "id", "part").distinct()
+    return pairs.join(texts, "group").join(texts.toDF("other_group", "other", "other_part"), "other_group") \
+        .where("part != other_part")
+
+
 def link_lists(lists: DataFrame, sketches: DataFrame, rows: DataFrame, words: int, percent: int, rounds: int = 3) -> DataFrame:
     """Links (a, b) that connect every two texts in the same component of the similarity graph.
 
-    ``lists`` has (list, id, size): texts that share a list may be similar.
+    ``lists`` has (list, group, place, id, size): texts that share a list may be similar.
     ``sketches`` has (id, size, sketch), and ``rows`` the texts themselves.
     """
     links = tested = None
@@ -193,24 +219,25 @@ def link_lists(lists: DataFrame, sketches: DataFrame, rows: DataFrame, words: in
             parts = connected_components(links, "a", "b").toDF("id", "root")
             marked = lists.join(parts, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root")
         marked = pin(marked)
+        # The text with the fewest rare shingles is the likeliest original of a list, so it is tried first.
+        rank = F.col("place") if turn == 0 else F.lit(0)
         pivots = marked.groupBy("list", "part").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("draw"), "id", "size")).alias("pivot")) \
-            .groupBy("list").agg(F.max(F.struct("n", F.xxhash64("part").alias("tie"), F.col("part").alias("main"), "pivot")).alias("top"),
-                                 F.sum("n").alias("all")).where(F.col("top.n") < F.col("all")) \
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.struct(rank.alias("rank"), F.xxhash64(F.lit(turn), "id").alias("draw"), "id", "size", "place")).alias("pivot")) \
+            .groupBy("list").agg(
+                F.max(F.struct("n", (-F.col("pivot.rank")).alias("rank"), F.xxhash64("part").alias("tie"),
+                               F.col("part").alias("main"), "pivot")).alias("top"),
+                F.sum("n").alias("all")).where(F.col("top.n") < F.col("all")) \
             .select("list", "top.main", F.col("top.pivot.id").alias("other"), F.col("top.pivot.size").alias("other_size"),
-                    (F.col("all") - F.col("top.n")).alias("apart"), "all")
+                    F.col("top.pivot.place").alias("other_place"))
         pivots = pin(pivots)
         if links is not None and pivots.isEmpty():
             break
-        outside = marked.join(pivots, "list").where(F.col("part") != F.col("main"))
         if turn < rounds:
-            pairs = outside.where(alike(F.col("size"), F.col("other_size"), percent))
+            pairs = marked.join(pivots, "list").where(
+                (F.col("part") != F.col("main")) & reachable("size", "place", "other_size", "other_place", percent))
         else:
-            others = marked.select("list", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                                   F.col("part").alias("other_part"))
-            pairs = outside.drop("other", "other_size").join(others, "list").where(
-                (F.col("part") != F.col("other_part")) & alike(F.col("size"), F.col("other_size"), percent)
-                & ((F.col("other_part") == F.col("main")) | (F.col("id") < F.col("other"))))
+            pairs = group_pairs(marked, pivots, percent)
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         pairs = pin(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         tested = pairs if tested is None else tested.unionByName(pairs)
@@ -233,8 +260,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     frequency = shingle_frequencies(rows.select("text"), words)
     found = pin(set_prefixes(rows, words, percent, frequency))
     texts = pin(found.where("size > 0").groupBy("group", "same", "size").agg(F.min("id").alias("id")))
-    within = texts.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group", F.col("group").alias("list"))
-    lists = pin(group_lists(found).unionByName(within).join(texts, "group").select("list", "id", "size"))
+    within = texts.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "group", F.col("group").alias("list"), F.lit(0).alias("place"))
+    lists = pin(group_lists(found).unionByName(within).join(texts, "group").select("list", "group", "place", "id", "size"))
     links = link_lists(lists, found.select("id", "size", "sketch"), rows, words, percent)
     parts = connected_components(links, "a", "b").toDF("text_id", "root")
     named = texts.select("same", F.col("id").alias("text_id")).join(parts, "text_id", "left") \

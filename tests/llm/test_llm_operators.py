@@ -92,6 +92,11 @@ def test_near_copies_equal_brute_force(spark, docs, empty):
         base[rnd.randrange(120)] = f"w{i}"
         rows[100 + i] = " ".join(base) + (" Tail" if i % 7 == 0 else "")
     rows |= {200 + i: "one passage that many short texts share " * 2 + f"but x{i} y{i} z{i}" for i in range(30)}
+    for i in range(60):  # copies of one original with one to four changed words: some are linked only through others, some not at all
+        copy = [f"o{k}" for k in range(70)]
+        for k in rnd.sample(range(70), 1 + i % 4):
+            copy[k] = f"c{k}" if i % 3 else f"c{k}-{i}"
+        rows[300 + i] = " ".join(copy)
     frame = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     for words, percent in ((4, 85), (5, 80)):
         got = {r[0]: (r[1], r[2]) for r in near_copies.near_copies(frame, words, percent).collect()}
