@@ -11,10 +11,11 @@ to several.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 
+from .worker_memory import remembered
+
 #: BM25's usual saturation and length constants.
 K1, B = 1.2, 0.75
 #: Length of a sketch.
@@ -40,9 +41,9 @@ class TokenWeights:
         return self.idf[terms] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / self.mean_length))
 
 
-@lru_cache(maxsize=1)
 def _directions(size: int) -> np.ndarray:
-    return np.random.default_rng(11).standard_normal((size, DIRECTIONS), np.float32)
+    return remembered(("directions", size),
+                      lambda: np.random.default_rng(11).standard_normal((size, DIRECTIONS), np.float32))
 
 
 def sketch(docs: list[np.ndarray], weights: TokenWeights) -> np.ndarray:

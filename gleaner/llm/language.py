@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import pin, ship_package
 from ..sources.tables import read_table
+from .worker_memory import remembered
 
 UNDETERMINED = "und"
 MARK = "▁"
@@ -160,15 +161,9 @@ class WordScores(dict):
         return found, sure
 
 
-_SCORES: dict[str, WordScores] = {}
-
-
 def _scores(key: str, model: LanguageModel) -> WordScores:
     """This worker's remembered word scores for one fitted model."""
-    if key not in _SCORES:
-        _SCORES.clear()
-        _SCORES[key] = WordScores(model)
-    return _SCORES[key]
+    return remembered(("word scores", key), lambda: WordScores(model))
 
 
 def bounded_sample(labelled: DataFrame, key: str, label: str, per_language: int) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
+from .worker_memory import remembered
+
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _CODE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -18,11 +19,14 @@ INVERSE = pow(BASE, -1, 1 << 64)
 CHUNK = 1 << 21
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
-    factors = np.full(size, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+    """At least ``size`` powers of ``base``."""
+    held = remembered("powers", dict)
+    if len(held.get(base, ())) < size:
+        factors = np.full(size, base, np.uint64)
+        factors[0] = 1
+        held[base] = np.cumprod(factors, dtype=np.uint64)
+    return held[base]
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from .worker_memory import remembered
+
 #: Unicode white space, as the split pattern of the tokenizer sees it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -91,7 +92,6 @@ def keys_of(text: str) -> list[str | tuple[str]]:
     return [(first,), *keys] if first else keys
 
 
-@lru_cache(maxsize=2)
 def chunk_ids(tokenizer_file: str) -> ChunkIds:
     """This worker's encoder for a tokenizer file of the tokenizers library."""
-    return ChunkIds(tokenizer_file)
+    return remembered(("token ids", tokenizer_file), lambda: ChunkIds(tokenizer_file))
