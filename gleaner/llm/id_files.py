@@ -15,9 +15,11 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..operators.ordering import running_sum
 from ..session import scratch_path, ship_package
 from ..sources.tables import read_table
 from .range_coder import decode_blocks, encode_blocks
@@ -79,35 +81,36 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, key: str =
 def read_token_ids(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """(``key``, start, ids) of every document; ``start`` counts the ids of all documents before it.
 
-    Fails if a block's ids do not match its checksum.
+    Records get their places before they are decoded, from a written table of
+    their lengths, so that no decoded ids move. Fails if a block's ids do not
+    match its checksum.
     """
     ship_package(spark)
     files = spark.read.parquet(path)
-    before = Window.orderBy("part", "record").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("part", "record", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+    places = scratch_path(spark, "record-places")
+    running_sum(files.select("part", "record", "tokens"), [], ["part", "record"], F.col("tokens"), "upto") \
+        .select("part", "record", (F.col("upto") - F.col("tokens")).alias("first")).write.parquet(places)
+    placed = files.join(spark.read.parquet(places), ["part", "record"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1)
                 keys = one["keys"].flatten()
-                part, number, size, lengths, blocks = (
-                    one[c][0].as_py() for c in ("part", "record", "vocabulary", "lengths", "blocks"))
+                part, number, first, size, lengths, blocks = (
+                    one[c][0].as_py() for c in ("part", "record", "first", "vocabulary", "lengths", "blocks"))
                 found = decode_blocks([b["data"] for b in blocks], [b["tokens"] for b in blocks], size)
                 if any(crc32(ids.tobytes()) != b["crc32"] for ids, b in zip(found, blocks, strict=True)):
                     raise ValueError(f"damaged block in record {number} of part {part}")
                 data = b"".join(ids.tobytes() for ids in found)
                 ends = np.cumsum([0, *lengths])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([part] * len(keys), pa.int64()), pa.array([number] * len(keys), pa.int64()), keys,
-                    pa.array(ends[:-1]),
+                    keys, pa.array(ends[:-1] + first),
                     pa.array([data[4 * a:4 * b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
-                ], ["part", "record", "key", "at", "ids"])
+                ], [key, "start", "ids"])
 
-    kind = files.schema["keys"].dataType.elementType.simpleString()
-    decoded = files.drop("tokens").mapInArrow(decode, f"part long, record long, key {kind}, at long, ids binary")
-    return decoded.join(starts, ["part", "record"]).select(
-        F.col("key").alias(key), (F.col("first") + F.col("at")).alias("start"), "ids")
+    schema = StructType().add(key, files.schema["keys"].dataType.elementType).add("start", "long").add("ids", "binary")
+    return placed.select("part", "record", "first", "vocabulary", "keys", "lengths", "blocks").mapInArrow(decode, schema)
 
 
 def document_id_files(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
