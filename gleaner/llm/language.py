@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,10 +29,10 @@ from .worker_memory import remembered
 UNDETERMINED = "und"
 MARK = "▁"
 _WORD = re.compile(r"[^\W\d_]+")
-#: Longer words are scored as consecutive stretches of this many characters, so that products stay above zero.
-STRETCH = 24
-#: Word scores remembered per worker.
-CACHE_WORDS = 1_000_000
+#: Word scores remembered per worker, and the letters of their words.
+CACHE_WORDS, CACHE_LETTERS = 1_000_000, 16_000_000
+#: Letters times words scored at once, unless a single word is longer.
+CELLS = 1 << 17
 
 
 @lru_cache(maxsize=2)
@@ -51,11 +52,21 @@ def piece_ids(model_file: str) -> tuple[dict[str, int], int]:
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case runs of letters, each at most STRETCH characters with its mark."""
-    words = [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
-    if max(map(len, words), default=0) < STRETCH:
-        return [MARK + w for w in words]
-    return [(MARK + w)[i:i + STRETCH] for w in words for i in range(0, len(w) + 1, STRETCH)]
+    """Lower-case runs of letters, each with its mark."""
+    return [MARK + w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
+def by_length(words: list[str]) -> Iterator[np.ndarray]:
+    """Places of the words, shortest first, in parts that fit in CELLS; a longer word is alone."""
+    lengths = np.array([len(w) for w in words], np.int64)
+    order = np.argsort(lengths, kind="stable")
+    first = 0
+    for last, length in enumerate(lengths[order].tolist()):
+        if last > first and (last + 1 - first) * length > CELLS:
+            yield order[first:last]
+            first = last
+    if len(order):
+        yield order[first:]
 
 
 @dataclass
@@ -70,36 +81,39 @@ class Lattice:
 
     @classmethod
     def of(cls, words: list[str], ids: dict[str, int], unknown: int) -> Lattice:
-        arcs: list[int] = []
+        arcs = array("q")
         get = ids.get
         for k, word in enumerate(words):
             n = len(word)
             for i in range(n):
                 first = get(word[i], -1)
-                arcs += (k, i, i + 1, first if first >= 0 else unknown)
+                arcs.extend((k, i, i + 1, first if first >= 0 else unknown))
                 for j in range(i + 2, n + 1):
                     piece = get(word[i:j])
                     if piece is None:
                         break
                     if piece >= 0:
-                        arcs += (k, i, j, piece)
+                        arcs.extend((k, i, j, piece))
         table = np.array(arcs, np.int64).reshape(-1, 4).T
         return cls(*table, np.array([len(w) for w in words], np.int64))
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
-        """Sum over segmentations of each word up to each position; ``weights`` is (arcs, columns)."""
-        total = np.zeros((self.lengths.max(initial=0) + 1, len(self.lengths), weights.shape[1]))
-        total[0] = 1
-        for at, arcs in self._by(self.end):
-            np.add.at(total[at], self.word[arcs], total[self.start[arcs], self.word[arcs]] * weights[arcs])
-        return total
+        """Logarithm of the sum over segmentations of each word up to each position; ``weights`` is (arcs, columns)."""
+        return self._sums(weights, self._by(self.end), self.start, -1)
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
-        """Sum over segmentations of each word from each position to its end."""
+        """Logarithm of the sum over segmentations of each word from each position to its end."""
+        return self._sums(weights, reversed(self._by(self.start)), self.end, 1)
+
+    def _sums(self, weights: np.ndarray, steps: Iterable, source: np.ndarray, back: int) -> np.ndarray:
+        """Sums at each position relative to the one before it, so that words of any length stay above zero."""
         total = np.zeros((self.lengths.max(initial=0) + 1, len(self.lengths), weights.shape[1]))
-        total[self.lengths, np.arange(len(self.lengths))] = 1
-        for at, arcs in reversed(self._by(self.start)):
-            np.add.at(total[at], self.word[arcs], total[self.end[arcs], self.word[arcs]] * weights[arcs])
+        for at, arcs in steps:
+            word, near = self.word[arcs], total[at + back]
+            here = np.zeros_like(near)
+            np.add.at(here, word, np.exp(total[source[arcs], word] - near[word]) * weights[arcs])
+            np.log(here, out=here, where=here > 0)
+            total[at] = near + here
         return total
 
     @staticmethod
@@ -126,27 +140,29 @@ class WordScores(dict):
         self.model = model
         self.ids, self.size = piece_ids(model.model_file)
         self.rows = np.zeros((1024, len(model.languages)))
+        self.letters = 0
 
     def learn(self, words: list[str]) -> None:
         """Score the words that are new, in batches."""
-        for i in range(0, len(words), 4096):
-            batch = words[i:i + 4096]
+        for part in by_length(words):
+            batch = [words[i] for i in part]
             lattice = Lattice.of(batch, self.ids, self.size - 1)
-            total = lattice.forward(self.model.pieces[lattice.piece])
-            scores = np.log(total[lattice.lengths, np.arange(len(batch))])
+            scores = lattice.forward(self.model.pieces[lattice.piece])[lattice.lengths, np.arange(len(batch))]
             first = len(self)
             while first + len(batch) > len(self.rows):
                 self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
             self.rows[first:first + len(batch)] = scores
             self.update(zip(batch, range(first, first + len(batch)), strict=True))
+            self.letters += int(lattice.lengths.sum())
 
     def classify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
         found, sure = [], []
         for first in range(0, len(texts), 256):
             split = [words_of(t) if t else [] for t in texts[first:first + 256]]
-            if len(self) > CACHE_WORDS:
+            if len(self) > CACHE_WORDS or self.letters > CACHE_LETTERS:
                 self.clear()
+                self.letters = 0
             self.learn(list({w for words in split for w in words if w not in self}))
             for words in split:
                 if not words or not self.model.languages:
@@ -223,14 +239,17 @@ def fit_languages(labelled: DataFrame, model_file: str, key: str = "doc_id", tex
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lattice = Lattice.of(batch["word"].to_pylist(), ids, size - 1)
-            column = np.array([languages.index(x) for x in batch["lang"].to_pylist()])
-            weight = pieces[lattice.piece, column[lattice.word]][:, None]
-            ahead, behind = lattice.backward(weight), lattice.forward(weight)
-            whole = behind[lattice.lengths, np.arange(len(column)), 0]
-            share = behind[lattice.start, lattice.word, 0] * weight[:, 0] * ahead[lattice.end, lattice.word, 0]
-            share *= (batch["n"].to_numpy() / whole)[lattice.word]
-            np.add.at(expected, (lattice.piece, column[lattice.word]), share)
+            words, numbers = batch["word"].to_pylist(), batch["n"].to_numpy()
+            columns = np.array([languages.index(x) for x in batch["lang"].to_pylist()])
+            for part in by_length(words):
+                lattice = Lattice.of([words[i] for i in part], ids, size - 1)
+                column = columns[part]
+                weight = pieces[lattice.piece, column[lattice.word]][:, None]
+                ahead, behind = lattice.backward(weight), lattice.forward(weight)
+                whole = behind[lattice.lengths, np.arange(len(column)), 0]
+                share = np.exp(behind[lattice.start, lattice.word, 0] + ahead[lattice.end, lattice.word, 0]
+                               - whole[lattice.word]) * weight[:, 0] * numbers[part][lattice.word]
+                np.add.at(expected, (lattice.piece, column[lattice.word]), share)
         piece, lang = expected.nonzero()
         yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(expected[piece, lang])],
                                          ["piece", "lang", "n"])

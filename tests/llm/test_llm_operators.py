@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -337,7 +338,19 @@ def test_word_probability_sums_all_segmentations():
     weights = np.array([.1, .2, .3, .15])
     lattice = language.Lattice.of(["aba"], ids, 4)
     total = lattice.forward(weights[lattice.piece][:, None])[3, 0, 0]
-    assert total == pytest.approx(.1 * .2 * .1 + .3 * .1 + .1 * .15)
+    assert np.exp(total) == pytest.approx(.1 * .2 * .1 + .3 * .1 + .1 * .15)
+
+
+def test_long_words_sum_all_segmentations():
+    ids = {"a": 0, "aa": 1}
+    weights = np.array([1e-4, 1e-5])
+    lattice = language.Lattice.of(["a" * 400, "a"], ids, 2)
+    ahead, behind = (f(weights[lattice.piece][:, None])[..., 0] for f in (lattice.forward, lattice.backward))
+    sums = [1, 1]  # times 10**(4 * letters), in whole numbers of any size
+    for _ in range(399):
+        sums.append(sums[-1] + 1000 * sums[-2])
+    assert ahead[400, 0] == pytest.approx(math.log(sums[400]) - 1600 * math.log(10))
+    assert behind[0, 0] == pytest.approx(ahead[400, 0]) and ahead[1, 1] == pytest.approx(math.log(1e-4))
 
 
 def test_pipeline(spark, tiny):
