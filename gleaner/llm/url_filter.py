@@ -1,9 +1,10 @@
 """URL filtering by written rules, and by association rules mined from them for all other URLs.
 
-URLs that a written rule settles serve as labelled examples. FP-growth finds
-the combinations of URL tokens that occur with a verdict often enough; those
-that imply it with enough confidence become rules. An inverted index from
-each rule's rarest token finds the rules that may match a URL.
+URLs that a written rule settles serve as labelled examples. Tokens that always
+occur together in them count as one item, as no rule can tell them apart.
+FP-growth finds the combinations of items that occur with a verdict often
+enough; those that imply it with enough confidence become rules. An inverted
+index from each rule's rarest item finds the rules that may match a URL.
 """
 
 from __future__ import annotations
@@ -51,13 +52,25 @@ def url_tokens(host: Column, path: Column) -> Column:
                                                   tagged(F.split(plain, "[/.]"), "path:"))))
 
 
+def token_items(labelled: DataFrame) -> DataFrame:
+    """(token, item): tokens that occur in exactly the same rows of ``labelled`` share an item, the least of them.
+
+    The sets of rows are told apart by their size and 128 bits of their hashes.
+    """
+    kinds = labelled.select("tokens").distinct()
+    marks = [F.bit_xor(F.xxhash64("tokens", F.lit(k))).alias(f"mark{k}") for k in range(2)]
+    sets = kinds.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), *marks)
+    least = sets.groupBy("n", "mark0", "mark1").agg(F.min("token").alias("item"))
+    return sets.join(least, ["n", "mark0", "mark1"]).select("token", "item")
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """(needs, verdict, confidence, support, anchor) for token sets that imply a verdict.
+    """(needs, verdict, confidence, support, anchor) for sets of items that imply a verdict.
 
-    ``labelled`` has ``tokens`` and ``verdict``. A rule is dropped if one with
-    fewer of its tokens is as confident. ``anchor`` is its rarest token.
+    ``labelled`` has ``items`` and ``verdict``. A rule is dropped if one with
+    fewer of its items is as confident. ``anchor`` is its rarest item.
     """
-    marked = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    marked = labelled.select(F.array_append("items", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(marked)
     rules = pin(model.associationRules
                 .where(F.col("consequent")[0].startswith("verdict:")
@@ -75,6 +88,13 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -
     return rules.join(beaten, "needs", "left_anti").join(anchors, "needs")
 
 
+def with_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``rows`` with ``items``, those of which ``tokens`` holds any token; rows without one are left out."""
+    found = rows.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(items, "token") \
+        .groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return rows.join(found, "tokens")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url",
                min_support: float = 0.005, min_confidence: float = 0.8, default: str = "allow") -> DataFrame:
     """``pages`` with host, path, the written rule that fits (or null) and a verdict.
@@ -94,10 +114,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     if labelled.isEmpty():
         judged = rows.withColumn("__mined", F.lit(None).cast("string"))
     else:
-        mined = mine_rules(labelled, min_support, min_confidence)
-        kinds = rows.where(F.col("__written").isNull()).select("__tokens").distinct()
-        verdicts = kinds.select("__tokens", F.explode("__tokens").alias("anchor")).join(mined, "anchor") \
-            .where(F.size(F.array_except("needs", "__tokens")) == 0) \
+        items = pin(token_items(labelled))
+        mined = mine_rules(with_items(labelled, items), min_support, min_confidence)
+        kinds = with_items(rows.where(F.col("__written").isNull()).select(F.col("__tokens").alias("tokens")).distinct(), items)
+        verdicts = kinds.select(F.col("tokens").alias("__tokens"), "items", F.explode("items").alias("anchor")).join(mined, "anchor") \
+            .where(F.size(F.array_except("needs", "items")) == 0) \
             .groupBy("__tokens").agg(F.max(F.struct("confidence", "support", "needs", "verdict"))["verdict"].alias("__mined"))
         judged = rows.join(verdicts, "__tokens", "left")
     return judged.select(*kept, "host", "path", F.col("__written.rule").alias("rule"),

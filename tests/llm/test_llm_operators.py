@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -227,6 +228,43 @@ def test_mined_rules_judge_other_urls(spark):
     assert sorted(got) == [("http://c.com/ads/1", "block")] * 2 + [("http://c.com/news/1", "allow")]
 
 
+def brute_verdict(url, labelled, min_support, min_confidence):
+    """The verdict of the surest token set, over every subset of the URL's tokens."""
+    best = None
+    for size in range(1, len(url) + 1):
+        for needs in map(set, itertools.combinations(sorted(url), size)):
+            seen = [verdict for tokens, verdict in labelled if needs <= tokens]
+            for verdict in set(seen):
+                n = seen.count(verdict)
+                if n >= min_support * len(labelled) and n >= min_confidence * len(seen):
+                    best = max(best or (0, 0, ""), (n / len(seen), n, verdict))
+    return best[2] if best else "allow"
+
+
+def test_mined_rules_equal_brute_force(spark):
+    rnd = random.Random(8)
+    urls = [f"http://{rnd.choice(['a.net', 'b.net', 'x.example.net'])}/en/{rnd.choice('pqr')}/{rnd.choice('stu')}/{rnd.choice('vw')}"
+            for _ in range(60)]
+    others = [f"http://c.com/{a}/{b}/{c}" for a in "pqr" for b in "stu" for c in "vw"] + ["http://a.com/p", "http://x.com/s"]
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls + others], "url string"), min_support=0.05).collect()
+
+    def tokens(row):
+        return {f"host:{x}" for x in row["host"].split(".")} | {f"path:{x}" for x in row["path"].split("/") if x}
+
+    labelled = [(tokens(r), r["verdict"]) for r in got if r["rule"]]
+    assert len({verdict for _, verdict in labelled}) == 2
+    for row in got:
+        if not row["rule"]:
+            assert row["verdict"] == brute_verdict(tokens(row), labelled, 0.05, 0.8), row["url"]
+
+
+def test_a_long_repeated_url_is_mined_as_one_item(spark):
+    long = "http://a.net/" + "/".join(f"part{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(40))
+    pages = spark.createDataFrame([(long if i % 10 == 0 else f"http://b.net/x/{i}",) for i in range(500)]
+                                  + [("http://c.com/partab",)], "url string")
+    assert url_filter.judge_urls(pages).where("host = 'c.com' AND verdict = 'block'").count() == 1
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     rows = spark.range(600).selectExpr("id AS doc_id", "repeat('w ', int(id * 31 % 97)) AS text",
                                        "if(id % 3 = 0, 'a', if(id % 5 = 0, 'b', if(id % 7 = 0, null, 'c'))) AS source")
