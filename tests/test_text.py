@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
+from gleaner.functions import text
 from gleaner.functions.keys import fingerprint_text
 from gleaner.functions.text import (
     clean_string,
@@ -13,6 +17,7 @@ from gleaner.functions.text import (
     flatten_text,
     name_key_value,
     normalize_label,
+    unescape_nfkc,
 )
 from gleaner.plans.news import publish_date
 
@@ -43,6 +48,25 @@ def test_spark_cleaning_matches_python(spark):
     assert _one(spark, clean_string_array, ["a&amp;b", None], "array<string>") == ["a&b", None]
 
 
+def test_only_changeable_words_go_to_python(spark, monkeypatch):
+    """Whole articles would fill the memory of Python workers; the texts are made up."""
+    monkeypatch.setattr(text, "_udf", lambda fn, kind: lambda words: F.transform(words, lambda w: F.concat(F.lit("<"), w, F.lit(">"))))
+    assert _one(spark, clean_string, "Plain words, x%41y here & José.\nNext one ") == "Plain words, <x%41y> here <&> Jo<sé.\nNext> one "
+
+
+def test_changing_words_equals_changing_the_whole_text(spark):
+    draw = random.Random(5)
+    parts = ["a", "B", " ", "  ", "\n", "\t", "%", "%C3", "%A9", "%20", "&", "&amp;", "&amp;amp;", "amp;", "&#32;", "lt;", "&lt", "é", "e\u0301",
+             "\u0301", "\u00a0", "ﬁ", "’", "𝒜", "李", "\u1112", "\u1161", "\\", "$1", ";", "#38;", "&#"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select(
+        "v", clean_string(F.col("v")).alias("clean"), finish_flat_text(F.col("v")).alias("flat")).collect()
+    for r in rows:
+        assert r["clean"] == clean_value(r["v"]), r["v"]
+        whole = re.search(r"&[A-Za-z0-9#]+;|[^\x00-\x7F]", r["v"])
+        assert r["flat"] == (unescape_nfkc(r["v"]) if whole else r["v"]), r["v"]
+
+
 def test_flatten_examples(spark):
     def flat(c):
         return finish_flat_text(flatten_text(c))
