@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from ..operators.ordering import number_rows, running_sum, top_k
+from ..operators.rows import gathered
 from ..session import pin, scratch_path
 from ..sources import commits
 from ..sources.batches import LISTING_COLUMNS, batch_date, stack_batches
@@ -212,8 +213,8 @@ def title_units_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """Listing rows that occur more than once, with their number of copies."""
-    rows = read_table(spark, base, "listing_rows")
     keys = ["batch_file", *LISTING_COLUMNS]
+    rows = gathered(read_table(spark, base, "listing_rows"), keys)
     return (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
@@ -224,9 +225,9 @@ def listing_quality_report(spark: SparkSession, base: str) -> DataFrame:
     One pass: identical rows are first collapsed with their multiplicity
     (so ``repeated`` needs no second scan), then totals per file.
     """
-    rows = read_table(spark, base, "listing_rows")
-    manifest = read_table(spark, base, "batch_manifest")
     keys = ["batch_file", *LISTING_COLUMNS]
+    rows = gathered(read_table(spark, base, "listing_rows"), keys)
+    manifest = read_table(spark, base, "batch_manifest")
     distinct = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
     def weighted(cond: Column) -> Column:

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from gleaner.operators import rows
 from gleaner.operators.ordering import number_rows, running_sum, top_k
 from gleaner.operators.rows import drop_empty_array_columns, latest_by
 
@@ -64,3 +65,14 @@ def test_drop_empty_array_columns(spark):
     df = spark.createDataFrame([([], [None]), (None, [])], "a array<string>, b array<string>")
     assert drop_empty_array_columns(df).columns == ["b"]
     assert drop_empty_array_columns(df.limit(0)).columns == []
+
+
+def test_grouping_distinct_rows_takes_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 100)
+    frame = spark.range(1000).select((F.col("id") % 990).alias("a"), (F.col("id") % 45).cast("string").alias("b"))
+    dealt = rows.gathered(frame, ["a", "b"])
+    assert dealt.rdd.getNumPartitions() == 11
+    twice = dealt.groupBy("a", "b").count()
+    assert twice.where("count = 2").count() == 10 and twice.count() == 990
+    plan = twice._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
