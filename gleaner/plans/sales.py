@@ -279,14 +279,15 @@ def split_quarantine(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def listing_quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write clean and quarantined listing rows; return the quarantined rows.
 
-    The stacked rows are tagged once and written in a single pass,
-    partitioned by ``side``: ``<out>/listing/side=clean`` is the clean table
-    and ``<out>/listing/side=quarantine`` the quarantine with its ``reason``.
+    ``<out>/listing/side=clean`` is the clean table and
+    ``<out>/listing/side=quarantine`` the quarantine with its ``reason``.
+    Each is a write of its own, as one write of both would first sort all
+    rows of a task by their side.
     """
     out = out or scratch_path(spark, "listing_quarantine")
     tagged = listing_union(spark, base).withColumn("reason", quarantine_reason())
-    side = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("side")
-    tagged.select("*", side).write.partitionBy("side").parquet(f"{out}/listing")
+    tagged.where(F.col("reason").isNull()).write.parquet(f"{out}/listing/side=clean")
+    tagged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/listing/side=quarantine")
     return spark.read.parquet(f"{out}/listing/side=quarantine").select(
         "batch_file", "Fecha", "Id", "title", "price", "sales", "reason")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.people import sentences
 from gleaner.functions.text import name_key_value
-from gleaner.plans import news, people_model
+from gleaner.plans import news, people_model, sales
 from gleaner.plans.profiles import ZONED_TIME
 from gleaner.sources.batches import stack_batches
 from gleaner.sources.profiles import parse_profiles
@@ -83,3 +83,12 @@ def test_clashing_listing_types_are_rejected(spark):
     manifest = spark.createDataFrame([], "batch_file string, batch_date string, columns array<string>")
     with pytest.raises(TypeError, match="Id"):
         stack_batches(rows, manifest)
+
+
+def test_quarantine_without_unfit_rows_is_empty(spark, out_dir):
+    spark.createDataFrame([("f1", "A", "lamp", 10.0, 2)], "batch_file string, Id string, title string, price double, sales bigint") \
+        .write.parquet(f"{out_dir}/in/listing_rows.parquet")
+    spark.createDataFrame([("f1", "20240701", ["Id", "title", "price", "sales"])], "batch_file string, batch_date string, columns array<string>") \
+        .write.parquet(f"{out_dir}/in/batch_manifest.parquet")
+    assert sales.listing_quarantine(spark, f"{out_dir}/in", f"{out_dir}/out").count() == 0
+    assert [r["side"] for r in spark.read.parquet(f"{out_dir}/out/listing").collect()] == ["clean"]
