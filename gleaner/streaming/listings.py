@@ -29,8 +29,13 @@ DAILY_SCHEMA = StructType([
 
 
 def start_daily_revenue(rows: DataFrame, manifest: DataFrame, target: str, checkpoint: str,
-                        **trigger) -> StreamingQuery:
-    """Start the stream: ``rows`` is a streaming frame of listing rows with ``batch_file``."""
+                        partitions: int | None = None, **trigger) -> StreamingQuery:
+    """Start the stream: ``rows`` is a streaming frame of listing rows with ``batch_file``.
+
+    The totals are kept in ``partitions`` parts, by default as many as the session shuffles to.
+    Every micro-batch writes files for each part, so take no more than the totals need.
+    The first start fixes the number for its checkpoint folder.
+    """
     spark = rows.sparkSession
     totals = daily_revenue(with_revenue(fill_nulls(stack_batches(rows, manifest))))
 
@@ -39,7 +44,13 @@ def start_daily_revenue(rows: DataFrame, manifest: DataFrame, target: str, check
                              None, keys=["Fecha", "Id"])
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+    try:
+        return writer.start()  # the stream keeps the settings of its start
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
