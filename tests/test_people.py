@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from gleaner.functions.people import confidence, initials_matches, nickname_matches, sentences, with_rule_people
+from gleaner.plans.news import role_near_mention
 
 
 def _people(spark, rows):
@@ -59,3 +60,9 @@ def test_confidence_table(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = {r[0]: r[1] for r in df.select("n", confidence(F.col("n"))).collect()}
     assert got == names
+
+
+def test_texts_are_flattened_once_beside_listed_names(spark, tiny):
+    """Each cleaning step has Python workers of its own; a second pass over the texts would double them."""
+    plan = role_near_mention(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 2
