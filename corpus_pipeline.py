@@ -28,7 +28,7 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     model = fit_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs.withColumn("__body", F.col("text")), model, "__body", "__found", "__sure") \
+    return identify(docs, model, "text", "__found", "__sure") \
         .where(F.col("__found") != UNDETERMINED).select(*docs.columns)
 
 

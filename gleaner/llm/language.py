@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 MARK = "▁"
 _WORD = re.compile(r"[^\W\d_]+")
 #: Word scores remembered per worker, and the letters of their words.
-CACHE_WORDS, CACHE_LETTERS = 1_000_000, 16_000_000
+CACHE_WORDS, CACHE_LETTERS = 250_000, 4_000_000
 #: Letters times words scored at once, unless a single word is longer.
 CELLS = 1 << 17
 
@@ -133,15 +133,32 @@ class LanguageModel:
 
 
 class WordScores(dict):
-    """Maps a word to its row in ``rows``: the log probability in each language."""
+    """Maps a word to its row in ``rows``: the log probability in each language.
+
+    ``met`` counts the texts with the word since words were last forgotten.
+    """
 
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
         self.ids, self.size = piece_ids(model.model_file)
         self.rows = np.zeros((1024, len(model.languages)))
+        self.met = np.zeros(1024, np.int64)
         self.letters = 0
 
+    def forget(self) -> None:
+        """Drop the words of a single text, which are most; drop all if the others would fill half the room."""
+        kept = np.flatnonzero(self.met[:len(self)] > 1)
+        words = [word for word, n in zip(self, self.met.tolist(), strict=False) if n > 1]
+        letters = sum(map(len, words))
+        if 2 * len(words) > CACHE_WORDS or 2 * letters > CACHE_LETTERS:
+            kept, words, letters = kept[:0], [], 0
+        self.rows[:len(kept)] = self.rows[kept]
+        self.met[:] = 0
+        self.clear()
+        self.update(zip(words, range(len(words)), strict=True))
+        self.letters = letters
+
     def learn(self, words: list[str]) -> None:
         """Score the words that are new, in batches."""
         for part in by_length(words):
@@ -151,18 +168,18 @@ class WordScores(dict):
             first = len(self)
             while first + len(batch) > len(self.rows):
                 self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+                self.met = np.concatenate([self.met, np.zeros_like(self.met)])
             self.rows[first:first + len(batch)] = scores
             self.update(zip(batch, range(first, first + len(batch)), strict=True))
             self.letters += int(lattice.lengths.sum())
 
-    def classify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def classify(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
         found, sure = [], []
         for first in range(0, len(texts), 256):
-            split = [words_of(t) if t else [] for t in texts[first:first + 256]]
+            split = [words_of(t) if t else [] for t in texts.slice(first, 256).to_pylist()]
             if len(self) > CACHE_WORDS or self.letters > CACHE_LETTERS:
-                self.clear()
-                self.letters = 0
+                self.forget()
             self.learn(list({w for words in split for w in words if w not in self}))
             for words in split:
                 if not words or not self.model.languages:
@@ -170,6 +187,7 @@ class WordScores(dict):
                     sure.append(0.0)
                     continue
                 rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+                self.met[rows] += 1
                 score = self.rows[rows].sum(axis=0)
                 best = int(score.argmax())
                 found.append(self.model.languages[best])
@@ -276,7 +294,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found, sure = _scores(key, model).classify(texts.to_pylist())
+        found, sure = _scores(key, model).classify(texts)
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(sure, pa.float64())],
                                           ["lang", "score"])
 

@@ -11,6 +11,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -354,6 +355,23 @@ def test_nearest_of_scattered_vectors_beside_tight_clusters(spark, monkeypatch,
     assert np.mean([len({i for _, i in want[q]} & set(got[q])) / 10 for q in want if q >= 700]) >= 0.9
 
 
+def test_scored_words_are_bounded_and_common_ones_stay(monkeypatch):
+    monkeypatch.setattr(language, "CACHE_WORDS", 600)
+    pieces = np.random.default_rng(5).dirichlet(np.ones(language.piece_ids(PIECES)[1]), 3).T
+    model = language.LanguageModel(("de", "en", "fr"), pieces, PIECES)
+    scores = language.WordScores(model)
+    rare = ["".join(chr(97 + int(d)) for d in str(10_000 + n)) for n in range(2000)]
+    texts = [f"common words {word}" for word in rare]
+    learned = []
+    monkeypatch.setattr(scores, "learn", lambda words: (learned.extend(words), language.WordScores.learn(scores, words)))
+    found, sure = scores.classify(pa.array(texts))
+    assert len(scores) <= 600 + 256 and len(scores.rows) <= 1024
+    assert learned.count("▁common") == 1 and len(learned) == 2002
+    for place in (0, 999, 1999):
+        (lang,), (score,) = language.WordScores(model).classify(pa.array([texts[place]]))
+        assert lang == found[place] and score == pytest.approx(sure[place])
+
+
 def test_language_held_out_accuracy(spark, small):
     got = language.document_languages(spark, small).join(
         spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out")
