@@ -29,11 +29,21 @@ from .token_ids import chunk_ids
 
 #: Documents from which the shards' contents are learned: for every shard, and besides.
 SAMPLE = 16, 2000
+#: A token has a row of its own if it stands in more than one of so many documents of a shard.
+COMMON = 16
+#: The most documents of a shard whose scores are all held at once (64 MB).
+TABLE = 4096
 PIECES = "doc_id {key}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class Bm25Index:
-    """An inverted index over documents given as arrays of token ids."""
+    """An inverted index over documents given as arrays of token ids.
+
+    Tokens that stand in many documents have a row with their weight in each
+    one. In an index of few documents, one matrix product adds these up for
+    all seeds. The weights are multiples of a unit so large that their sums
+    are exact, in whatever order they are added.
+    """
 
     def __init__(self, docs: list[np.ndarray], weights: TokenWeights):
         lengths = np.array([len(d) for d in docs])
@@ -42,21 +52,44 @@ class Bm25Index:
         self.terms = np.concatenate([p[0] for p in parts]).astype(np.int64)
         count = np.concatenate([p[1] for p in parts])
         owner = np.repeat(np.arange(len(docs)), np.diff(self.ends))
-        self.weights = weights.weigh(self.terms, count, lengths[owner])
+        weight = weights.weigh(self.terms, count, lengths[owner])
+        unit = 2.0 ** (np.ceil(np.log2(max(1.0, np.bincount(owner, weight).max()))) - 23)
         order = np.argsort(self.terms, kind="stable")
-        self.postings, self.scores = owner[order], self.weights[order]
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(self.terms))])
-        self.size = len(docs)
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        self.postings, self.scores = owner[order], np.rint(weight[order] / unit) * unit
+        frequency = np.bincount(self.terms)
+        self.first = np.concatenate([[0], np.cumsum(frequency)])
+        common = frequency * COMMON > len(docs)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((common.sum(), len(docs)), np.float32)
+        at = self.row[self.terms[order]]
+        self.rows[at[at >= 0], self.postings[at >= 0]] = self.scores[at >= 0]
+        self.table = None
+        if len(docs) <= TABLE:
+            holds = np.zeros_like(self.rows)
+            holds[at[at >= 0], self.postings[at >= 0]] = 1
+            self.table = holds.T @ self.rows
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents that share a token with ``seed``, best score over all its tokens first."""
         terms = self.terms[self.ends[seed]:self.ends[seed + 1]]
-        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True)]
-        found = np.concatenate([self.postings[s] for s in spans])
-        score = np.bincount(found, np.concatenate([self.scores[s] for s in spans]), self.size)
-        score[~unused] = 0
-        hits = np.flatnonzero(score)
-        return hits[np.argsort(-score[hits], kind="stable")]
+        row = self.row[terms]
+        score = self.rows[row[row >= 0]].sum(axis=0) if self.table is None else self.table[seed]
+        rare = terms[row < 0]
+        if len(rare):
+            spans = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.first[rare + 1].tolist(), strict=True)]
+            score = score + np.bincount(np.concatenate([self.postings[s] for s in spans]),
+                                        np.concatenate([self.scores[s] for s in spans]), len(unused))
+        hits = np.flatnonzero(unused & (score > 0))
+        return best_first(hits, score[hits])
+
+
+def best_first(docs: np.ndarray, score: np.ndarray) -> Iterator[int]:
+    """``docs`` by descending score, equal ones in their order, sorted no further than they are asked for."""
+    size = 16
+    while len(docs):
+        top = score >= (np.partition(score, -size)[-size] if size < len(docs) else score.min())
+        yield from docs[top][np.argsort(-score[top], kind="stable")].tolist()
+        docs, score, size = docs[~top], score[~top], 8 * size
 
 
 def fill_windows(docs: list[np.ndarray], window: int, weights: TokenWeights) -> Iterator[tuple[int, int, int, int, int]]:
@@ -81,7 +114,7 @@ def fill_windows(docs: list[np.ndarray], window: int, weights: TokenWeights) ->
                 sequence, offset = sequence + 1, 0
                 opened = start < len(docs[doc])
         if opened or offset == 0:
-            ranked = iter(index.neighbours(doc, unused).tolist())
+            ranked = index.neighbours(doc, unused)
 
 
 def arrays_of(ids: pa.Array, kind: str) -> list[np.ndarray]:
@@ -145,8 +178,8 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, key: str = "d
     kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = chunk_ids(tokenizer_file).encode(batch["text"].to_pylist())
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, len(whole), 1024)):
+            found = chunk_ids(tokenizer_file).encode(batch["text"])
             ids = [np.append(np.frombuffer(x, "<u4"), end_id).astype(kind) for x in found]
             size = pc.add(pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64()), 1)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], size, pa.array(map(len, ids), pa.int64()),

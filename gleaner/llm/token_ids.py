@@ -2,8 +2,10 @@
 
 Byte-level BPE with the usual split pattern never joins a visible character
 with the white space after it, so a text may be cut before each run of white
-space and its chunks encoded on their own. Chunks repeat heavily; each worker
-remembers their ids as little-endian unsigned 32-bit integers.
+space, and between a letter and a full stop or comma, and its chunks encoded
+on their own. Chunks repeat heavily: each one is
+looked up once for several megabytes of text, and each worker remembers the
+ids of many as little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -12,29 +14,28 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from .worker_memory import remembered
 
 #: Unicode white space, as the split pattern of the tokenizer sees it.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: A space or line feed that continues a run of white space.
-_RUN = re.compile(f"[{_SPACE}][ \n]")
-_ANY_SPACE = re.compile(f"[{_SPACE}]")
+#: Stands before each chunk while texts are cut. Texts that hold it, or a special token, are encoded uncut.
+_MARK = "\U0010ffff"
+#: A space or line feed and a word.
+_WORD = re.compile(f"[ \n][^{_SPACE}]+")
 #: Chunks remembered per worker, and the longest one worth remembering.
 CACHE_CHUNKS = 800_000
 CACHE_LENGTH = 48
 #: Unseen chunks handed to the tokenizer in one string.
 JOINED = 128
+#: Bytes of text cut at a time, about.
+PART = 4 << 20
 
 
 class ChunkIds(dict):
-    """Maps a chunk to the bytes of its ids.
-
-    The key of a chunk that starts with a line feed is the chunk, that of a
-    chunk that starts with a space is what follows the space, and any other
-    chunk stands in a tuple of its own.
-    """
+    """Maps a chunk to the bytes of its ids."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -43,53 +44,62 @@ class ChunkIds(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         size = self.tokenizer.get_vocab_size()
-        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith(("Ġ", "Ċ")) for i in range(size)])
+        self.uncut = "|".join([_MARK, *(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())])
 
-    def __missing__(self, key: str | tuple[str]) -> bytes:
-        chunk = key[0] if isinstance(key, tuple) else key if key[:1] == "\n" else " " + key
+    def __missing__(self, chunk: str) -> bytes:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, keys: set[str | tuple[str]]) -> None:
-        """Encode unseen chunks; words share a call, as an id that opens with a space starts each of them."""
-        if len(self) + len(keys) > CACHE_CHUNKS:
+    def learn(self, chunks: list[str]) -> None:
+        """Encode unseen chunks; words share a call, as an id that opens with white space starts each of them."""
+        if len(self) + len(chunks) > CACHE_CHUNKS:
             self.clear()
-        plain = [k for k in keys if isinstance(k, str) and 0 < len(k) <= CACHE_LENGTH
-                 and not _ANY_SPACE.search(k) and not any(s in k for s in self.special)]
-        joined = [" " + " ".join(plain[i:i + JOINED]) for i in range(0, len(plain), JOINED)]
+        short = [c for c in chunks if len(c) <= CACHE_LENGTH]
+        words = list(filter(_WORD.fullmatch, short))
+        joined = ["".join(words[i:i + JOINED]) for i in range(0, len(words), JOINED)]
         for k, found in enumerate(self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             cuts = (np.flatnonzero(self.opens[ids]) * 4).tolist() + [len(ids) * 4]
             data = ids.tobytes()
-            self.update(zip(plain[k * JOINED:(k + 1) * JOINED],
+            self.update(zip(words[k * JOINED:(k + 1) * JOINED],
                             [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], strict=True))
-        for key in keys.difference(plain):
-            if len(key[0] if isinstance(key, tuple) else key) <= CACHE_LENGTH:
-                self[key] = self[key]
+        for chunk in short:
+            if chunk not in self:
+                self[chunk] = self[chunk]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each whole text; null and empty texts have none."""
-        out = []
-        for start in range(0, len(texts), 256):
-            split = [keys_of(text) if text else [] for text in texts[start:start + 256]]
-            found = [list(map(self.get, keys)) for keys in split]
-            unseen = {k for keys, ids in zip(split, found, strict=True) if None in ids
-                      for k, known in zip(keys, ids, strict=True) if known is None}
-            if unseen:
-                self.learn(unseen)
-                found = [[self[k] if known is None else known for k, known in zip(keys, ids, strict=True)]
-                         if None in ids else ids for keys, ids in zip(split, found, strict=True)]
-            out += map(b"".join, found)
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        part = np.cumsum(pc.binary_length(texts).to_numpy()) // PART
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        return [ids for a, b in zip(starts, [*starts[1:], len(texts)], strict=True)
+                for ids in self.encode_part(texts.slice(a, b - a))]
+
+    def encode_part(self, texts: pa.Array) -> list[bytes]:
+        chunks = cut(texts)
+        coded = chunks.flatten().dictionary_encode()
+        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.get, names))
+        unseen = [c for c, ids in zip(names, found, strict=True) if ids is None]
+        if unseen:
+            self.learn(unseen)
+            found = [self[c] if ids is None else ids for c, ids in zip(names, found, strict=True)]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])[chunks.offsets.to_numpy()].tolist()
+        data = ids.buffers()[2].to_pybytes()
+        out = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        for k in np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)).tolist():
+            out[k] = self.__missing__(texts[k].as_py())
         return out
 
 
-def keys_of(text: str) -> list[str | tuple[str]]:
-    """The chunks of a text as keys of ChunkIds."""
-    if _RUN.search(text):
-        return [c if c[0] == "\n" else c[1:] if c[0] == " " and not _ANY_SPACE.match(c, 1) else (c,)
-                for c in _CHUNK.findall(text)]
-    first, *keys = text.replace("\n", " \n").split(" ")
-    return [(first,), *keys] if first else keys
+def cut(texts: pa.Array) -> pa.ListArray:
+    """Each text in chunks; a space or line feed that continues a run of white space does not start one."""
+    for space in " \n":
+        texts = pc.replace_substring(texts, space, _MARK + space)
+    texts = pc.replace_substring_regex(texts, "([A-Za-z])([.,])", rf"\1{_MARK}\2")
+    return pc.split_pattern(pc.replace_substring_regex(texts, f"([{_SPACE}]){_MARK}", r"\1"), _MARK)
 
 
 def chunk_ids(tokenizer_file: str) -> ChunkIds:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import os
@@ -20,7 +21,7 @@ from gleaner.llm.content_groups import TokenWeights
 from gleaner.llm.id_files import read_token_ids, write_token_ids
 from gleaner.llm.range_coder import decode_blocks, encode_blocks
 from gleaner.llm.token_counts import count_tokens
-from gleaner.llm.token_ids import chunk_ids
+from gleaner.llm.token_ids import ChunkIds, chunk_ids
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -45,10 +46,15 @@ def texts_of(docs):
     return {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()}
 
 
-def ids_of(text):
+@functools.cache
+def library():
     from tokenizers import Tokenizer
 
-    return np.array(Tokenizer.from_file(BYTES).encode(text or "", add_special_tokens=False).ids + [0], "<u4")
+    return Tokenizer.from_file(BYTES)
+
+
+def ids_of(text):
+    return np.array(library().encode(text or "", add_special_tokens=False).ids + [0], "<u4")
 
 
 def test_token_counts_equal_the_library(docs, empty):
@@ -68,6 +74,12 @@ def test_ids_equal_the_library():
         assert found == ids_of(text)[:-1].tobytes(), repr(text)
 
 
+def test_a_word_is_encoded_once_whatever_stands_after_it():
+    encoder = ChunkIds(BYTES)
+    encoder.encode(["the thonder thonder, thonder.\nthonder", "a thonder..."])
+    assert {chunk for chunk in encoder if "thonder" in chunk} == {" thonder", "\nthonder"}
+
+
 def brute_components(texts, words, percent):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
@@ -133,6 +145,27 @@ def test_a_window_is_filled_with_related_documents():
     assert order == [0, 2, 4, 1, 3, 5]
 
 
+@pytest.mark.parametrize("table", [0, 4096])
+def test_neighbours_come_by_their_summed_weights(monkeypatch, table):
+    monkeypatch.setattr(packing, "TABLE", table)
+    rnd = np.random.default_rng(6)
+    docs = [np.minimum(rnd.zipf(1.3, rnd.integers(1, 80)), 3000) for _ in range(150)]
+    docs[70] = docs[20]
+    weights = weights_of(docs)
+    index = packing.Bm25Index(docs, weights)
+    unused = rnd.random(150) < 0.7
+    unused[[20, 70]] = True
+    for seed in range(150):
+        score = {}
+        for k in np.flatnonzero(unused).tolist():
+            terms, count = np.unique(docs[k], return_counts=True)
+            score[k] = weights.weigh(terms, count, len(docs[k]))[np.isin(terms, docs[seed])].sum()
+        found = list(index.neighbours(seed, unused))
+        assert sorted(found) == [k for k, x in score.items() if x > 1e-4]
+        assert all(score[a] > score[b] - 1e-4 for a, b in itertools.pairwise(found))
+        assert 20 not in found or found.index(20) < found.index(70)
+
+
 def test_tokens_of_one_document_do_not_hide_its_neighbours():
     own = [np.arange(1000 * k, 1000 * k + 40) for k in range(1, 5)]
     shared = [np.arange(k * 100, k * 100 + 10) for k in (0, 1, 1, 0)]
