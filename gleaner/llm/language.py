@@ -274,9 +274,9 @@ def fit_languages(labelled: DataFrame, model_file: str, key: str = "doc_id", tex
 
     for _ in range(rounds if languages else 0):
         counts = np.full(pieces.shape, 0.05)
-        for r in words.mapInArrow(spread, "piece long, lang long, n double") \
-                .groupBy("piece", "lang").agg(F.sum("n").alias("n")).collect():
-            counts[r["piece"], r["lang"]] += r["n"]
+        found = words.mapInArrow(spread, "piece long, lang long, n double") \
+            .groupBy("piece", "lang").agg(F.sum("n").alias("n")).toArrow()
+        counts[found["piece"].to_numpy(), found["lang"].to_numpy()] += found["n"].to_numpy()
         pieces = counts / counts.sum(axis=0)
     return LanguageModel(languages, pieces, model_file)
 
