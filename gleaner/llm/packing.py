@@ -31,8 +31,8 @@ from .token_ids import chunk_ids
 SAMPLE = 16, 2000
 #: A token has a row of its own if it stands in more than one of so many documents of a shard.
 COMMON = 16
-#: The most documents of a shard whose scores are all held at once (64 MB).
-TABLE = 4096
+#: The most documents of a shard whose scores are all held at once (75 MB).
+TABLE = 3072
 PIECES = "doc_id {key}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -41,8 +41,8 @@ class Bm25Index:
 
     Tokens that stand in many documents have a row with their weight in each
     one. In an index of few documents, one matrix product adds these up for
-    all seeds. The weights are multiples of a unit so large that their sums
-    are exact, in whatever order they are added.
+    all seeds. The weights are multiples of a tiny unit, so that their sums are
+    exact and equal documents get equal scores, in whatever order they are added.
     """
 
     def __init__(self, docs: list[np.ndarray], weights: TokenWeights):
@@ -53,14 +53,14 @@ class Bm25Index:
         count = np.concatenate([p[1] for p in parts])
         owner = np.repeat(np.arange(len(docs)), np.diff(self.ends))
         weight = weights.weigh(self.terms, count, lengths[owner])
-        unit = 2.0 ** (np.ceil(np.log2(max(1.0, np.bincount(owner, weight).max()))) - 23)
+        unit = 2.0 ** (np.ceil(np.log2(max(1.0, np.bincount(owner, weight).max()))) - 52)
         order = np.argsort(self.terms, kind="stable")
         self.postings, self.scores = owner[order], np.rint(weight[order] / unit) * unit
         frequency = np.bincount(self.terms)
         self.first = np.concatenate([[0], np.cumsum(frequency)])
         common = frequency * COMMON > len(docs)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.rows = np.zeros((common.sum(), len(docs)), np.float32)
+        self.rows = np.zeros((common.sum(), len(docs)))
         at = self.row[self.terms[order]]
         self.rows[at[at >= 0], self.postings[at >= 0]] = self.scores[at >= 0]
         self.table = None
@@ -68,6 +68,7 @@ class Bm25Index:
             holds = np.zeros_like(self.rows)
             holds[at[at >= 0], self.postings[at >= 0]] = 1
             self.table = holds.T @ self.rows
+            self.rows = None
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents that share a token with ``seed``, best score over all its tokens first."""

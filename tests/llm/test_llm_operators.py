@@ -161,8 +161,8 @@ def test_neighbours_come_by_their_summed_weights(monkeypatch, table):
             terms, count = np.unique(docs[k], return_counts=True)
             score[k] = weights.weigh(terms, count, len(docs[k]))[np.isin(terms, docs[seed])].sum()
         found = list(index.neighbours(seed, unused))
-        assert sorted(found) == [k for k, x in score.items() if x > 1e-4]
-        assert all(score[a] > score[b] - 1e-4 for a, b in itertools.pairwise(found))
+        assert sorted(found) == [k for k, x in score.items() if x > 0]
+        assert all(score[a] > score[b] - 1e-9 for a, b in itertools.pairwise(found))
         assert 20 not in found or found.index(20) < found.index(70)
 
 
